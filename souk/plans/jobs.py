@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk import tables as t
-from souk.operators import cleaning, metrics, star
+from souk.operators import cleaning, metrics, profiling, star
 
 
 def _fact(spark: SparkSession, folder: str, strict_keys: bool = False) -> DataFrame:
@@ -149,3 +149,87 @@ def deduplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct rows and repeats per table."""
     return cleaning.duplicate_row_report(t.read_tables(spark, folder))
+
+
+def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return t.read_tables(spark, folder, t.ALL_TABLES)
+
+
+def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of every non-empty export."""
+    return profiling.profile_shape(_all_tables(spark, folder))
+
+
+def profile_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns per stored type of every non-empty export."""
+    return profiling.profile_type_counts(_all_tables(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Column inventory of every non-empty export."""
+    return profiling.profile_columns(_all_tables(spark, folder))
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values of every column with gaps."""
+    return profiling.profile_nulls(_all_tables(spark, folder))
+
+
+def profile_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of numeric columns with gaps."""
+    return profiling.profile_quartiles(_all_tables(spark, folder))
+
+
+def profile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """1.5 IQR outliers of numeric columns with gaps."""
+    return profiling.profile_outliers(_all_tables(spark, folder))
+
+
+def imputation_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill strategy per column with gaps."""
+    return profiling.imputation_advice(_all_tables(spark, folder))
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive statistics of numeric columns."""
+    return profiling.describe_numeric(_all_tables(spark, folder))
+
+
+def describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive statistics of text columns."""
+    return profiling.describe_categorical(_all_tables(spark, folder))
+
+
+def profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """All column statistics of every non-empty export in one table."""
+    return profiling.profile_dataset(_all_tables(spark, folder))
+
+
+def profile_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Types and gaps of the built fact table."""
+    return profiling.profile_fact(_fact(spark, folder))
+
+
+def approx_profile_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of numeric columns with gaps."""
+    return profiling.profile_quartiles(_all_tables(spark, folder), exact=False)
+
+
+def approx_profile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers against approximate quartiles."""
+    return profiling.profile_outliers(_all_tables(spark, folder), exact=False)
+
+
+def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric statistics with approximate percentiles."""
+    return profiling.describe_numeric(_all_tables(spark, folder), exact=False)
+
+
+def approx_describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics with an approximate distinct count."""
+    return profiling.describe_categorical(_all_tables(spark, folder), exact_unique=False)
+
+
+def approx_imputation_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill strategy driven by approximate outlier rates."""
+    return profiling.imputation_advice(_all_tables(spark, folder), exact=False)
