@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from souk.functions.missing import is_missing, is_numeric_type, missing_aware_value, type_name
 from souk.operators.quantiles import percentile_table
+from souk.session import cut_lineage
 
 QUARTILES = (0.25, 0.75)
 DESCRIBE_PROBS = (0.25, 0.5, 0.75)
@@ -92,7 +93,13 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Columns: table_name, column_name, n_rows, n_non_null, n_null, count,
     mean, std, min, max (the numeric statistics are NULL for other types).
+    The result has one row per column, so it is written once and reused by
+    every later step instead of being recomputed from the tables.
     """
+    return cut_lineage(_summary_plan(tables))
+
+
+def _summary_plan(tables: Mapping[str, DataFrame]) -> DataFrame:
     return cells(tables).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~F.col("missing")).cast("bigint").alias("n_non_null"),

@@ -9,10 +9,14 @@ by one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souk import tables as t
-from souk.operators import cleaning, metrics, profiling, star
+from souk.operators import cleaning, metrics, profiling, quality, star
+from souk.plans import publish, run, transform
+from souk.sources import extract
 
 
 def _fact(spark: SparkSession, folder: str, strict_keys: bool = False) -> DataFrame:
@@ -233,3 +237,54 @@ def approx_describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
 def approx_imputation_advice(spark: SparkSession, folder: str) -> DataFrame:
     """Fill strategy driven by approximate outlier rates."""
     return profiling.imputation_advice(_all_tables(spark, folder), exact=False)
+
+
+def impute_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """The product export with its gaps filled as the profile advises."""
+    return quality.impute_missing(t.read_table(spark, folder, t.PRODUCTS), t.PRODUCTS)
+
+
+def winsorize_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The product export with measurements clipped to their 1.5 IQR fences."""
+    return quality.winsorize_outliers(t.read_table(spark, folder, t.PRODUCTS))
+
+
+def validate_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence and missing columns of every expected export."""
+    return extract.validate_sources(_all_tables(spark, folder), spark)
+
+
+def etl_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the eight results of the transform."""
+    _, summary = transform.etl_transform(_all_tables(spark, folder))
+    return summary
+
+
+def default_output_dir(spark: SparkSession, name: str) -> str:
+    """A folder named ``name`` beside the session's warehouse tables."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), name)
+
+
+def metric_csv_export(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four metrics as CSV files; report rows and writes."""
+    results = transform.build_results(_all_tables(spark, folder))
+    metrics_only = {name: results[name] for name in transform.METRIC_NAMES}
+    return publish.write_metric_csvs(spark, metrics_only, output_dir or default_output_dir(spark, "metric_exports"))
+
+
+def warehouse_publish(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Publish the eight results as warehouse tables; report rows and status."""
+    results = transform.build_results(_all_tables(spark, folder))
+    return publish.publish_tables(spark, results, database)
+
+
+def reconcile_exports(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Publish the eight results, read them back and count missing and extra rows."""
+    results = transform.build_results(_all_tables(spark, folder))
+    publish.publish_tables(spark, results, database)
+    return publish.reconcile_tables(spark, results, database)
+
+
+def etl_run(spark: SparkSession, folder: str, output_dir: str | None = None, database: str | None = None) -> DataFrame:
+    """The whole batch job over Parquet exports; one report row per result."""
+    return run.etl_run(spark, run.load_parquet_exports(spark, folder), output_dir or default_output_dir(spark, "etl_outputs"), database)
