@@ -35,9 +35,10 @@ def _is_missing_path(error: Exception) -> bool:
 def extract_sources(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load every expected CSV export of ``folder``.
 
-    Returns the loaded tables by name and a manifest with one row per
-    expected source: table_name, status ('loaded', 'missing' or
-    'unreadable'), n_rows and n_cols. A missing or unreadable file is
+    Returns the loaded tables keyed by table name (``order_headers``,
+    ``category_translation``, ...) and a manifest with one row per expected
+    source file: table_name (the source name: ``orders``, ``translation``,
+    ...), status ('loaded', 'missing' or 'unreadable'), n_rows and n_cols. A missing or unreadable file is
     reported and skipped; the reading of each file is forced inside its
     own error handling, because a bad file fails only when read.
     """
@@ -45,16 +46,17 @@ def extract_sources(spark: SparkSession, folder: str) -> tuple[dict[str, DataFra
     manifest = []
     for name in t.ALL_TABLES:
         path = source_path(folder, name)
+        source = t.SOURCE_FILE_NAMES[name]
         try:
             df = read_csv_export(spark, path)
             n_rows = df.count()
         except PySparkException as error:
             status = MISSING if _is_missing_path(error) else UNREADABLE
             log.warning("%s %s: %s", status, path, error)
-            manifest.append((name, status, None, None))
+            manifest.append((source, status, None, None))
             continue
         loaded[name] = df
-        manifest.append((name, LOADED, n_rows, len(df.columns)))
+        manifest.append((source, LOADED, n_rows, len(df.columns)))
         log.info("loaded %s: %d rows x %d columns", name, n_rows, len(df.columns))
     if not loaded:
         raise NoSourcesError(f"no export could be loaded from {folder}")
