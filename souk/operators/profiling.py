@@ -3,15 +3,16 @@
 All tables are profiled together in a fixed number of passes, whatever
 their number of columns:
 
-* every table is turned into "cells" (one row per table row and column,
-  generated inside the scan's code-generated stage and never stored), and
-  one grouped aggregate gives counts, gaps, mean, standard deviation,
-  minimum and maximum per column;
-* percentiles come from :mod:`souk.operators.quantiles` over the numeric
-  cells of all columns at once;
-* outliers are counted in one more pass against the fences;
-* text columns get value frequencies in one pass, reduced per column with
-  map-side partial aggregates.
+* one wide aggregate per table gives rows, gaps, mean, standard deviation,
+  minimum and maximum of every column; its one-row result is reshaped to
+  one row per column and kept (it is tiny) for the later passes;
+* percentiles come from :mod:`souk.operators.quantiles` over "numeric
+  cells": the numeric columns only, turned into (table, column, value)
+  rows inside the scan's stage, so text columns are never read;
+* outliers are counted in one more pass over the numeric cells of the
+  columns with gaps, against broadcast fences (one row per column);
+* text columns get value frequencies in one pass over "text cells",
+  reduced per column with map-side partial aggregates.
 
 A value is missing when it is NULL, or NaN in a floating-point column.
 Empty tables are skipped.
@@ -19,7 +20,7 @@ Empty tables are skipped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,26 +67,89 @@ def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _cell(position: int, field: T.StructField) -> Column:
-    numeric = missing_aware_value(field.name, field.dataType).cast("double") if is_numeric_type(field.dataType) else F.lit(None).cast("double")
-    text = F.col(field.name) if isinstance(field.dataType, T.StringType) else F.lit(None).cast("string")
-    return F.struct(
-        F.lit(position).alias("position"),
-        F.lit(field.name).alias("column_name"),
-        is_missing(field.name, field.dataType).alias("missing"),
-        numeric.alias("num"),
-        text.alias("text"),
-    )
+def _numeric_fields(df: DataFrame) -> list[T.StructField]:
+    return [f for f in df.schema.fields if is_numeric_type(f.dataType)]
 
 
-def table_cells(table_name: str, df: DataFrame) -> DataFrame:
-    """One row per (row, column) of ``df``: position, column_name, missing, num, text."""
-    cells = F.array(*[_cell(i, f) for i, f in enumerate(df.schema.fields)])
-    return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
+def _text_fields(df: DataFrame) -> list[T.StructField]:
+    return [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _union_all([table_cells(name, df) for name, df in tables.items()])
+def numeric_cells(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Non-missing numeric values as rows: table_name, column_name, num (a double).
+
+    Only the numeric columns (or those listed in ``columns``) are read, so
+    the scans skip everything else.
+    """
+    parts = []
+    for name, df in tables.items():
+        wanted = [f for f in _numeric_fields(df) if columns is None or f.name in columns.get(name, ())]
+        if not wanted:
+            continue
+        cells = F.array(
+            *[
+                F.struct(F.lit(f.name).alias("column_name"), missing_aware_value(f.name, f.dataType).cast("double").alias("num"))
+                for f in wanted
+            ]
+        )
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)).where(F.col("num").isNotNull()))
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, num double")
+    return _union_all(parts)
+
+
+def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-NULL text values as rows: table_name, column_name, text."""
+    parts = []
+    for name, df in tables.items():
+        wanted = _text_fields(df)
+        if not wanted:
+            continue
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("text")) for f in wanted])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)).where(F.col("text").isNotNull()))
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, text string")
+    return _union_all(parts)
+
+
+def _table_summary(name: str, df: DataFrame) -> DataFrame:
+    """One wide aggregate over ``df``, reshaped to one row per column."""
+    aggregates = [F.count(F.lit(1)).alias("n_rows")]
+    per_column = []
+    for i, field in enumerate(df.schema.fields):
+        aggregates.append(F.count_if(is_missing(field.name, field.dataType)).cast("bigint").alias(f"m{i}"))
+        if is_numeric_type(field.dataType):
+            value = missing_aware_value(field.name, field.dataType).cast("double")
+            aggregates += [
+                F.count(value).alias(f"c{i}"),
+                F.avg(value).alias(f"a{i}"),
+                F.stddev_samp(value).alias(f"s{i}"),
+                F.min(value).alias(f"lo{i}"),
+                F.max(value).alias(f"hi{i}"),
+            ]
+            stats = [F.col(f"c{i}"), F.col(f"a{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")]
+        else:
+            stats = [F.lit(None).cast("bigint"), *[F.lit(None).cast("double")] * 4]
+        per_column.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.col("n_rows").alias("n_rows"),
+                (F.col("n_rows") - F.col(f"m{i}")).alias("n_non_null"),
+                F.col(f"m{i}").alias("n_null"),
+                stats[0].alias("count"),
+                stats[1].alias("mean"),
+                stats[2].alias("std"),
+                stats[3].alias("min"),
+                stats[4].alias("max"),
+            )
+        )
+    return (
+        df.agg(*aggregates)
+        .where(F.col("n_rows") > 0)
+        .select(F.lit(name).alias("table_name"), F.inline(F.array(*per_column)))
+    )
 
 
 def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,23 +157,11 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Columns: table_name, column_name, n_rows, n_non_null, n_null, count,
     mean, std, min, max (the numeric statistics are NULL for other types).
-    The result has one row per column, so it is written once and reused by
-    every later step instead of being recomputed from the tables.
+    Each table is read once by a single wide aggregate. The result has one
+    row per column, so it is written once and reused by every later step
+    instead of being recomputed from the tables.
     """
-    return cut_lineage(_summary_plan(tables))
-
-
-def _summary_plan(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return cells(tables).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~F.col("missing")).cast("bigint").alias("n_non_null"),
-        F.count_if(F.col("missing")).cast("bigint").alias("n_null"),
-        F.count("num").alias("count"),
-        F.avg("num").alias("mean"),
-        F.stddev_samp("num").alias("std"),
-        F.min("num").alias("min"),
-        F.max("num").alias("max"),
-    )
+    return cut_lineage(_union_all([_table_summary(name, df) for name, df in tables.items()]))
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,9 +189,10 @@ def profile_type_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Position, name, non-missing count and type of every column of every non-empty table."""
-    inventory = column_inventory(tables)
-    summary = column_summary(tables)
-    return summary.join(inventory, KEYS).select("table_name", "position", "column_name", "n_non_null", "data_type")
+    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
+    return summary.join(column_inventory(tables), KEYS).select(
+        "table_name", "position", "column_name", "n_non_null", "data_type"
+    )
 
 
 def _with_null_pct(summary: DataFrame) -> DataFrame:
@@ -148,70 +201,98 @@ def _with_null_pct(summary: DataFrame) -> DataFrame:
 
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Columns with gaps: table_name, column_name, n_null, null_pct (of all rows)."""
-    return _with_null_pct(column_summary(tables)).where(F.col("n_null") > 0).select(*KEYS, "n_null", "null_pct")
+    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
+    return _with_null_pct(summary).where(F.col("n_null") > 0).select(*KEYS, "n_null", "null_pct")
 
 
-def _numeric_cells(tables: Mapping[str, DataFrame], columns: DataFrame | None = None) -> DataFrame:
-    numeric = cells(tables).where(F.col("num").isNotNull()).select(*KEYS, "num")
-    if columns is not None:
-        numeric = numeric.join(F.broadcast(columns.select(*KEYS)), KEYS, "left_semi")
-    return numeric
+class _Profiler:
+    """The shared steps of one profile over a set of tables.
 
+    The per-column summary is computed once and reused; the names of the
+    columns with gaps (one entry per column, bounded by the schemas) decide
+    which columns the later passes read.
+    """
 
-def _gap_columns(summary: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Numeric columns with at least one missing value (bounded by the schemas' width)."""
-    return summary.where(F.col("n_null") > 0).join(inventory.where("numeric"), KEYS).select(*KEYS)
+    def __init__(self, tables: Mapping[str, DataFrame], exact: bool):
+        self.tables = tables
+        self.exact = exact
+        self.inventory = column_inventory(tables)
+        self.summary = column_summary(tables)
+        numeric = {(t, f.name) for t, df in tables.items() for f in _numeric_fields(df)}
+        with_gaps = {(r.table_name, r.column_name) for r in self.summary.where(F.col("n_null") > 0).select(*KEYS).collect()}
+        self.gap_numeric = _by_table(with_gaps & numeric)
+        self.all_numeric = _by_table(numeric)
+
+    def percentiles(self, columns: Mapping[str, Sequence[str]], probs) -> DataFrame:
+        return percentile_table(numeric_cells(self.tables, columns), KEYS, "num", probs, exact=self.exact)
+
+    def outliers(self, percentiles: DataFrame | None = None) -> DataFrame:
+        """q1, q3, iqr, n_outliers and outlier_pct of numeric columns with gaps."""
+        gaps = self.summary.where(F.col("n_null") > 0).join(self.inventory.where("numeric"), KEYS).select(*KEYS)
+        quartiles = percentiles if percentiles is not None else self.percentiles(self.gap_numeric, QUARTILES)
+        fences = gaps.join(quartiles, KEYS, "left").select(
+            *KEYS,
+            F.col("p25").alias("q1"),
+            F.col("p75").alias("q3"),
+            (F.col("p75") - F.col("p25")).alias("iqr"),
+        )
+        fences = fences.withColumns(
+            {
+                "low_fence": F.col("q1") - OUTLIER_FENCE * F.col("iqr"),
+                "high_fence": F.col("q3") + OUTLIER_FENCE * F.col("iqr"),
+            }
+        )
+        outside = (F.col("num") < F.col("low_fence")) | (F.col("num") > F.col("high_fence"))
+        # One row per numeric column with a gap: bounded by the schemas' width.
+        counted = (
+            numeric_cells(self.tables, self.gap_numeric)
+            .join(F.broadcast(fences.select(*KEYS, "low_fence", "high_fence")), KEYS)
+            .groupBy(*KEYS)
+            .agg(F.count(F.lit(1)).alias("n_values"), F.count_if(outside).cast("bigint").alias("n_outliers"))
+        )
+        return fences.join(counted, KEYS, "left").select(
+            *KEYS,
+            "q1",
+            "q3",
+            "iqr",
+            F.coalesce(F.col("n_outliers"), F.lit(0).cast("bigint")).alias("n_outliers"),
+            F.when(F.col("n_values") > 0, F.col("n_outliers") * 100.0 / F.col("n_values"))
+            .otherwise(F.lit(0.0))
+            .alias("outlier_pct"),
+        )
 
+    def advice(self, outliers: DataFrame) -> DataFrame:
+        gaps = _with_null_pct(self.summary).where(F.col("n_null") > 0).join(self.inventory, KEYS)
+        return gaps.join(outliers, KEYS, "left").select(
+            *KEYS,
+            "data_type",
+            "n_null",
+            "null_pct",
+            _strategy(F.col("numeric"), F.col("text"), F.col("outlier_pct")).alias("strategy"),
+        )
 
-def _quartile_rows(tables, summary, inventory, exact: bool) -> DataFrame:
-    gaps = _gap_columns(summary, inventory)
-    quartiles = percentile_table(_numeric_cells(tables, gaps), KEYS, "num", QUARTILES, exact=exact)
-    return gaps.join(quartiles, KEYS, "left").select(
-        *KEYS,
-        F.col("p25").alias("q1"),
-        F.col("p75").alias("q3"),
-        (F.col("p75") - F.col("p25")).alias("iqr"),
-    )
+
+def _by_table(pairs) -> dict[str, list[str]]:
+    grouped: dict[str, list[str]] = {}
+    for table_name, column_name in sorted(pairs):
+        grouped.setdefault(table_name, []).append(column_name)
+    return grouped
 
 
 def profile_quartiles(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """q1, q3 and iqr of every numeric column with a gap; NULL without any value."""
-    return _quartile_rows(tables, column_summary(tables), column_inventory(tables), exact)
-
-
-def _outlier_rows(tables, summary, inventory, exact: bool) -> DataFrame:
-    quartiles = _quartile_rows(tables, summary, inventory, exact)
-    fences = quartiles.select(
-        *KEYS,
-        "q1",
-        "q3",
-        (F.col("q1") - OUTLIER_FENCE * F.col("iqr")).alias("low_fence"),
-        (F.col("q3") + OUTLIER_FENCE * F.col("iqr")).alias("high_fence"),
-    )
-    outside = (F.col("num") < F.col("low_fence")) | (F.col("num") > F.col("high_fence"))
-    counted = (
-        _numeric_cells(tables, fences)
-        .join(F.broadcast(fences), KEYS)
-        .groupBy(*KEYS)
-        .agg(F.count(F.lit(1)).alias("n_values"), F.count_if(outside).cast("bigint").alias("n_outliers"))
-    )
-    return fences.join(counted, KEYS, "left").select(
-        *KEYS,
-        "q1",
-        "q3",
-        F.coalesce(F.col("n_outliers"), F.lit(0).cast("bigint")).alias("n_outliers"),
-        F.when(F.col("n_values") > 0, F.col("n_outliers") * 100.0 / F.col("n_values"))
-        .otherwise(F.lit(0.0))
-        .alias("outlier_pct"),
-    )
+    return _Profiler(tables, exact).outliers().select(*KEYS, "q1", "q3", "iqr")
 
 
 def profile_outliers(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
-    """Values strictly outside the 1.5 IQR fences per numeric column with a gap."""
-    rows = _outlier_rows(tables, column_summary(tables), column_inventory(tables), exact)
+    """Values strictly outside the 1.5 IQR fences per numeric column with a gap.
+
+    The approximate variant also returns the q1 and q3 its counts used.
+    """
+    rows = _Profiler(tables, exact).outliers()
     if exact:
         return rows.select(*KEYS, "n_outliers", "outlier_pct")
-    return rows
+    return rows.select(*KEYS, "q1", "q3", "n_outliers", "outlier_pct")
 
 
 def _strategy(numeric: Column, text: Column, outlier_pct: Column) -> Column:
@@ -230,25 +311,16 @@ def imputation_advice(tables: Mapping[str, DataFrame], exact: bool = True) -> Da
     numeric columns the mean, text columns the most frequent value, and
     any other type a contextual rule. Advice only: nothing is changed.
     """
-    summary = column_summary(tables)
-    inventory = column_inventory(tables)
-    outliers = _outlier_rows(tables, summary, inventory, exact)
-    gaps = _with_null_pct(summary).where(F.col("n_null") > 0).join(inventory, KEYS)
-    return gaps.join(outliers, KEYS, "left").select(
-        *KEYS,
-        "data_type",
-        "n_null",
-        "null_pct",
-        _strategy(F.col("numeric"), F.col("text"), F.col("outlier_pct")).alias("strategy"),
-    )
+    profiler = _Profiler(tables, exact)
+    return profiler.advice(profiler.outliers())
 
 
 def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75 and max of every numeric column."""
     summary = column_summary(tables)
-    inventory = column_inventory(tables).where("numeric")
-    numeric = summary.join(inventory, KEYS)
-    percentiles = percentile_table(_numeric_cells(tables), KEYS, "num", DESCRIBE_PROBS, exact=exact)
+    numeric = summary.join(column_inventory(tables).where("numeric"), KEYS)
+    columns = _by_table({(t, f.name) for t, df in tables.items() for f in _numeric_fields(df)})
+    percentiles = percentile_table(numeric_cells(tables, columns), KEYS, "num", DESCRIBE_PROBS, exact=exact)
     return numeric.join(percentiles, KEYS, "left").select(
         *KEYS, "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
@@ -256,11 +328,15 @@ def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True) -> Dat
 
 def value_frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Occurrences of each non-NULL text value per text column: table_name, column_name, value, freq."""
-    return (
-        cells(tables)
-        .where(F.col("text").isNotNull())
-        .groupBy(*KEYS, F.col("text").alias("value"))
-        .agg(F.count(F.lit(1)).alias("freq"))
+    return text_cells(tables).groupBy(*KEYS, F.col("text").alias("value")).agg(F.count(F.lit(1)).alias("freq"))
+
+
+def _most_frequent(frequencies: DataFrame) -> DataFrame:
+    # min of (-freq, value) is the largest frequency, then the smallest value.
+    return frequencies.groupBy(*KEYS).agg(
+        F.sum("freq").alias("count"),
+        F.count(F.lit(1)).alias("n_unique"),
+        F.min(F.struct((-F.col("freq")).alias("neg_freq"), F.col("value").alias("value"))).alias("best"),
     )
 
 
@@ -269,58 +345,45 @@ def describe_categorical(tables: Mapping[str, DataFrame], exact_unique: bool = T
 
     ``top`` is the most frequent value, ties going to the smallest value in
     code-point order. With ``exact_unique=False`` the distinct count comes
-    from a HyperLogLog sketch in the first pass instead of the frequencies.
+    from a HyperLogLog sketch per column, capped by the count.
     """
-    inventory = column_inventory(tables).where("text")
-    frequencies = value_frequencies(tables)
-    # min of (-freq, value) is the largest frequency, then the smallest value.
-    per_column = frequencies.groupBy(*KEYS).agg(
-        F.sum("freq").alias("count"),
-        F.count(F.lit(1)).alias("n_unique"),
-        F.min(F.struct((-F.col("freq")).alias("neg_freq"), F.col("value").alias("value"))).alias("best"),
+    text_columns = column_inventory(tables).where("text").select(*KEYS)
+    per_column = _most_frequent(value_frequencies(tables))
+    result = text_columns.join(table_sizes(tables).select("table_name"), "table_name", "left_semi").join(
+        per_column, KEYS, "left"
     )
-    summary = column_summary(tables)
-    base = summary.join(inventory, KEYS).select(*KEYS, "n_non_null")
-    result = base.join(per_column, KEYS, "left").select(
+    count = F.coalesce(F.col("count"), F.lit(0).cast("bigint"))
+    if exact_unique:
+        n_unique = F.coalesce(F.col("n_unique"), F.lit(0).cast("bigint"))
+    else:
+        sketches = text_cells(tables).groupBy(*KEYS).agg(F.approx_count_distinct("text", 0.02).alias("approx_unique"))
+        result = result.join(sketches, KEYS, "left")
+        n_unique = F.least(F.coalesce(F.col("approx_unique"), F.lit(0).cast("bigint")), count)
+    return result.select(
         *KEYS,
-        F.col("n_non_null").alias("count"),
-        F.coalesce(F.col("n_unique"), F.lit(0).cast("bigint")).alias("n_unique"),
+        count.cast("bigint").alias("count"),
+        n_unique.alias("n_unique"),
         F.col("best.value").alias("top"),
         (-F.col("best.neg_freq")).alias("freq"),
     )
-    if exact_unique:
-        return result
-    sketches = (
-        cells(tables)
-        .where(F.col("text").isNotNull())
-        .groupBy(*KEYS)
-        .agg(F.approx_count_distinct("text", 0.02).alias("approx_unique"))
-    )
-    return result.join(sketches, KEYS, "left").select(
-        *KEYS,
-        "count",
-        F.least(F.coalesce(F.col("approx_unique"), F.lit(0).cast("bigint")), F.col("count")).alias("n_unique"),
-        "top",
-        "freq",
-    )
 
 
 def profile_dataset(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
-    """Everything above, one row per (table, column) of every non-empty table."""
-    summary = column_summary(tables)
-    inventory = column_inventory(tables)
-    outliers = _outlier_rows(tables, summary, inventory, exact)
-    quartiles = outliers.select(*KEYS, "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"), "n_outliers", "outlier_pct")
-    numeric_columns = inventory.where("numeric").select(*KEYS)
-    percentiles = percentile_table(_numeric_cells(tables, numeric_columns), KEYS, "num", DESCRIBE_PROBS, exact=exact)
-    frequencies = value_frequencies(tables).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_unique"),
-        F.min(F.struct((-F.col("freq")).alias("neg_freq"), F.col("value").alias("value"))).alias("best"),
-    )
+    """Everything above, one row per (table, column) of every non-empty table.
+
+    Passes per table, whatever its width: one summary aggregate, one
+    percentile computation over all numeric columns, one outlier count
+    over the numeric columns with gaps, one frequency count over the text
+    columns.
+    """
+    profiler = _Profiler(tables, exact)
+    percentiles = profiler.percentiles(profiler.all_numeric, DESCRIBE_PROBS)
+    outliers = profiler.outliers(percentiles)
+    frequencies = _most_frequent(value_frequencies(tables)).drop("count")
     joined = (
-        _with_null_pct(summary)
-        .join(inventory, KEYS)
-        .join(quartiles, KEYS, "left")
+        _with_null_pct(profiler.summary)
+        .join(profiler.inventory, KEYS)
+        .join(outliers, KEYS, "left")
         .join(percentiles, KEYS, "left")
         .join(frequencies, KEYS, "left")
     )
@@ -328,7 +391,7 @@ def profile_dataset(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
     text = F.col("text")
 
     def numeric_only(name: str) -> Column:
-        return F.when(numeric, F.col(name))
+        return F.when(numeric, F.col(name)).alias(name)
 
     return joined.select(
         "table_name",
@@ -345,13 +408,13 @@ def profile_dataset(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
         "outlier_pct",
         F.when(F.col("n_null") > 0, _strategy(numeric, text, F.col("outlier_pct"))).alias("strategy"),
         F.when(numeric, F.col("count")).when(text, F.col("n_non_null")).alias("count"),
-        numeric_only("mean").alias("mean"),
-        numeric_only("std").alias("std"),
-        numeric_only("min").alias("min"),
-        numeric_only("p25").alias("p25"),
-        numeric_only("p50").alias("p50"),
-        numeric_only("p75").alias("p75"),
-        numeric_only("max").alias("max"),
+        numeric_only("mean"),
+        numeric_only("std"),
+        numeric_only("min"),
+        numeric_only("p25"),
+        numeric_only("p50"),
+        numeric_only("p75"),
+        numeric_only("max"),
         F.when(text, F.coalesce(F.col("n_unique"), F.lit(0).cast("bigint"))).alias("n_unique"),
         F.when(text, F.col("best.value")).alias("top"),
         F.when(text, -F.col("best.neg_freq")).alias("freq"),
@@ -361,8 +424,7 @@ def profile_dataset(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
 def profile_fact(fact: DataFrame) -> DataFrame:
     """Per fact column: position, column_name, data_type, n_null, null_pct."""
     tables = {"fact": fact}
-    inventory = column_inventory(tables)
-    summary = column_summary(tables)
-    return _with_null_pct(summary).join(inventory, KEYS).select(
+    summary = _table_summary("fact", fact)
+    return _with_null_pct(summary).join(column_inventory(tables), KEYS).select(
         "position", "column_name", "data_type", "n_null", "null_pct"
     )

@@ -33,7 +33,7 @@ def _fill_values(table_name: str, df: DataFrame, exact: bool) -> dict[str, objec
         row = df.agg(*[F.avg(missing_aware_value(c, df.schema[c].dataType)).alias(c) for c in means]).first()
         fills.update({c: row[c] for c in means})
     if medians:
-        numeric = profiling.cells(tables).where(F.col("num").isNotNull() & F.col("column_name").isin(*medians))
+        numeric = profiling.numeric_cells(tables, {table_name: medians})
         table = percentile_table(numeric, ["column_name"], "num", (0.5,), exact=exact)
         fills.update({r["column_name"]: r["p50"] for r in table.collect()})
     if modes:
@@ -68,7 +68,7 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], exact: bool = True, factor
     """Low and high 1.5 IQR fences of each column, from its non-missing values."""
     if not columns:
         return {}
-    numeric = profiling.cells({"table": df.select(*columns)}).where(F.col("num").isNotNull())
+    numeric = profiling.numeric_cells({"table": df}, {"table": list(columns)})
     table = percentile_table(numeric, ["column_name"], "num", (0.25, 0.75), exact=exact)
     fences = {}
     for row in table.collect():
