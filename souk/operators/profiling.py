@@ -135,6 +135,10 @@ def _table_summary(name: str, df: DataFrame) -> DataFrame:
         per_column.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
+                F.lit(i).alias("position"),
+                F.lit(type_name(field.dataType)).alias("data_type"),
+                F.lit(is_numeric_type(field.dataType)).alias("numeric"),
+                F.lit(isinstance(field.dataType, T.StringType)).alias("text"),
                 F.col("n_rows").alias("n_rows"),
                 (F.col("n_rows") - F.col(f"m{i}")).alias("n_non_null"),
                 F.col(f"m{i}").alias("n_null"),
@@ -155,8 +159,9 @@ def _table_summary(name: str, df: DataFrame) -> DataFrame:
 def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Pass 1: per column of a non-empty table, counts and moments.
 
-    Columns: table_name, column_name, n_rows, n_non_null, n_null, count,
-    mean, std, min, max (the numeric statistics are NULL for other types).
+    Columns: table_name, column_name, position, data_type, numeric, text,
+    n_rows, n_non_null, n_null, count, mean, std, min, max (the numeric
+    statistics are NULL for other types).
     Each table is read once by a single wide aggregate. The result has one
     row per column, so it is written once and reused by every later step
     instead of being recomputed from the tables.
@@ -182,17 +187,14 @@ def profile_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_type_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Columns of each stored type per non-empty table: table_name, data_type, n_cols."""
-    inventory = column_inventory(tables)
-    counts = inventory.groupBy("table_name", "data_type").agg(F.count(F.lit(1)).cast("int").alias("n_cols"))
-    return counts.join(table_sizes(tables).select("table_name"), "table_name", "left_semi")
+    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
+    return summary.groupBy("table_name", "data_type").agg(F.count(F.lit(1)).cast("int").alias("n_cols"))
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Position, name, non-missing count and type of every column of every non-empty table."""
     summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
-    return summary.join(column_inventory(tables), KEYS).select(
-        "table_name", "position", "column_name", "n_non_null", "data_type"
-    )
+    return summary.select("table_name", "position", "column_name", "n_non_null", "data_type")
 
 
 def _with_null_pct(summary: DataFrame) -> DataFrame:
@@ -216,7 +218,6 @@ class _Profiler:
     def __init__(self, tables: Mapping[str, DataFrame], exact: bool):
         self.tables = tables
         self.exact = exact
-        self.inventory = column_inventory(tables)
         self.summary = column_summary(tables)
         numeric = {(t, f.name) for t, df in tables.items() for f in _numeric_fields(df)}
         with_gaps = {(r.table_name, r.column_name) for r in self.summary.where(F.col("n_null") > 0).select(*KEYS).collect()}
@@ -228,7 +229,7 @@ class _Profiler:
 
     def outliers(self, percentiles: DataFrame | None = None) -> DataFrame:
         """q1, q3, iqr, n_outliers and outlier_pct of numeric columns with gaps."""
-        gaps = self.summary.where(F.col("n_null") > 0).join(self.inventory.where("numeric"), KEYS).select(*KEYS)
+        gaps = self.summary.where((F.col("n_null") > 0) & F.col("numeric")).select(*KEYS)
         quartiles = percentiles if percentiles is not None else self.percentiles(self.gap_numeric, QUARTILES)
         fences = gaps.join(quartiles, KEYS, "left").select(
             *KEYS,
@@ -262,7 +263,7 @@ class _Profiler:
         )
 
     def advice(self, outliers: DataFrame) -> DataFrame:
-        gaps = _with_null_pct(self.summary).where(F.col("n_null") > 0).join(self.inventory, KEYS)
+        gaps = _with_null_pct(self.summary).where(F.col("n_null") > 0)
         return gaps.join(outliers, KEYS, "left").select(
             *KEYS,
             "data_type",
@@ -317,8 +318,7 @@ def imputation_advice(tables: Mapping[str, DataFrame], exact: bool = True) -> Da
 
 def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75 and max of every numeric column."""
-    summary = column_summary(tables)
-    numeric = summary.join(column_inventory(tables).where("numeric"), KEYS)
+    numeric = column_summary(tables).where("numeric")
     columns = _by_table({(t, f.name) for t, df in tables.items() for f in _numeric_fields(df)})
     percentiles = percentile_table(numeric_cells(tables, columns), KEYS, "num", DESCRIBE_PROBS, exact=exact)
     return numeric.join(percentiles, KEYS, "left").select(
@@ -347,11 +347,9 @@ def describe_categorical(tables: Mapping[str, DataFrame], exact_unique: bool = T
     code-point order. With ``exact_unique=False`` the distinct count comes
     from a HyperLogLog sketch per column, capped by the count.
     """
-    text_columns = column_inventory(tables).where("text").select(*KEYS)
-    per_column = _most_frequent(value_frequencies(tables))
-    result = text_columns.join(table_sizes(tables).select("table_name"), "table_name", "left_semi").join(
-        per_column, KEYS, "left"
-    )
+    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
+    text_columns = summary.where("text").select(*KEYS)
+    result = text_columns.join(_most_frequent(value_frequencies(tables)), KEYS, "left")
     count = F.coalesce(F.col("count"), F.lit(0).cast("bigint"))
     if exact_unique:
         n_unique = F.coalesce(F.col("n_unique"), F.lit(0).cast("bigint"))
@@ -382,7 +380,6 @@ def profile_dataset(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
     frequencies = _most_frequent(value_frequencies(tables)).drop("count")
     joined = (
         _with_null_pct(profiler.summary)
-        .join(profiler.inventory, KEYS)
         .join(outliers, KEYS, "left")
         .join(percentiles, KEYS, "left")
         .join(frequencies, KEYS, "left")
@@ -423,8 +420,5 @@ def profile_dataset(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
 
 def profile_fact(fact: DataFrame) -> DataFrame:
     """Per fact column: position, column_name, data_type, n_null, null_pct."""
-    tables = {"fact": fact}
     summary = _table_summary("fact", fact)
-    return _with_null_pct(summary).join(column_inventory(tables), KEYS).select(
-        "position", "column_name", "data_type", "n_null", "null_pct"
-    )
+    return _with_null_pct(summary).select("position", "column_name", "data_type", "n_null", "null_pct")
