@@ -2,19 +2,21 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, so a global quartile of a unique-valued column would land
-whole on one task. :func:`exact_percentiles` instead selects ranks through
-range partitioning:
-
-1. values are counted per (group, value), so repeated values travel once;
-2. the counts are range-partitioned on (group, value), which spreads even a
-   single huge group over many tasks in sorted order;
-3. per range partition and group the row total is summed; a window over
-   these few totals gives each partition's starting rank;
-4. only the partitions that hold a wanted rank are scanned with a running
-   sum, which finds the value at each wanted rank.
-
-No step holds more than one range partition, and the driver only sees
-plans. Percentiles interpolate linearly: with the n values of a group
+whole on one task. :func:`exact_percentiles` therefore counts values per
+(group, value) first, so repeated values travel once, and then:
+
+* groups with at most ``max_group_values`` distinct values use the
+  ``percentile`` aggregate weighted by those counts: its buffer is bounded
+  by that limit, by construction;
+* larger groups select ranks through range partitioning: the counts are
+  range-partitioned on (group, value), which spreads even a single huge
+  group over many tasks in sorted order; per range partition and group
+  the row total is summed, a window over these few totals gives each
+  partition's starting rank, and only the partitions that hold a wanted
+  rank are scanned with a running sum.
+
+No step holds more than a bounded buffer or one range partition, and the
+driver only sees plans and whether any large group exists. Percentiles interpolate linearly: with the n values of a group
 sorted as x0..x(n-1), percentile p is read at position p*(n-1).
 
 :func:`approx_percentiles` is the one-pass alternative for very large
@@ -33,6 +35,9 @@ from souk.session import cut_lineage
 # Relative rank error of the approximate percentiles is about 1 / accuracy.
 DEFAULT_ACCURACY = 10_000
 
+# Largest number of distinct values of a group that one task may buffer.
+DEFAULT_MAX_GROUP_VALUES = 1_000_000
+
 
 def _range_partitions(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -44,6 +49,7 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     partitions: int | None = None,
+    max_group_values: int = DEFAULT_MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Interpolated percentiles of ``value`` per group of ``keys``.
 
@@ -56,7 +62,23 @@ def exact_percentiles(
         .groupBy(*keys, F.col(value).cast("double").alias("value"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    ranged = counts.repartitionByRange(partitions or _range_partitions(values), *keys, "value").withColumn(
+    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_values"))
+    small = counts.join(sizes.where(F.col("distinct_values") <= max_group_values).select(*keys), keys, "left_semi")
+    weighted = small.groupBy(*keys).agg(
+        F.percentile("value", [float(p) for p in probs], F.col("cnt")).alias("__values")
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__values").alias("percentile"))
+    result = weighted.select(*keys, F.inline(pairs))
+    large_groups = sizes.where(F.col("distinct_values") > max_group_values).select(*keys)
+    if large_groups.isEmpty():
+        return result
+    large = counts.join(large_groups, keys, "left_semi")
+    return result.unionByName(_ranked_percentiles(large, keys, probs, partitions or _range_partitions(values)))
+
+
+def _ranked_percentiles(counts: DataFrame, keys: list[str], probs: Sequence[float], partitions: int) -> DataFrame:
+    """Percentiles of large groups by range partitioning of their (value, cnt) rows."""
+    ranged = counts.repartitionByRange(partitions, *keys, "value").withColumn(
         "part", F.spark_partition_id()
     )
     # The partition number is used twice below, so it is fixed by writing it once.
