@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from souk.functions.missing import is_missing, is_numeric_type, missing_aware_value, type_name
+from souk.functions.missing import is_numeric_type, type_name
 from souk.operators.quantiles import percentile_table
 from souk.session import cut_lineage
 
@@ -75,6 +75,35 @@ def _text_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
+def _ident(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text_literal(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _missing_sql(field: T.StructField) -> str:
+    column = _ident(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return f"({column} IS NULL OR isnan({column}))"
+    return f"({column} IS NULL)"
+
+
+def _number_sql(field: T.StructField) -> str:
+    """The value as a double, NaN turned into NULL."""
+    column = _ident(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return f"CAST(nanvl({column}, NULL) AS DOUBLE)"
+    return f"CAST({column} AS DOUBLE)"
+
+
+# The wide expressions below are written as SQL text: one call per table
+# instead of hundreds of column objects keeps planning cheap for wide tables.
+
+
 def numeric_cells(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Non-missing numeric values as rows: table_name, column_name, num (a double).
 
@@ -86,13 +115,10 @@ def numeric_cells(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequenc
         wanted = [f for f in _numeric_fields(df) if columns is None or f.name in columns.get(name, ())]
         if not wanted:
             continue
-        cells = F.array(
-            *[
-                F.struct(F.lit(f.name).alias("column_name"), missing_aware_value(f.name, f.dataType).cast("double").alias("num"))
-                for f in wanted
-            ]
+        cells = ", ".join(f"named_struct('column_name', {_text_literal(f.name)}, 'num', {_number_sql(f)})" for f in wanted)
+        parts.append(
+            df.selectExpr(f"{_text_literal(name)} AS table_name", f"inline(array({cells}))").where("num IS NOT NULL")
         )
-        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)).where(F.col("num").isNotNull()))
     if not parts:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, column_name string, num double")
@@ -106,8 +132,10 @@ def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
         wanted = _text_fields(df)
         if not wanted:
             continue
-        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("text")) for f in wanted])
-        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(cells)).where(F.col("text").isNotNull()))
+        cells = ", ".join(f"named_struct('column_name', {_text_literal(f.name)}, 'text', {_ident(f.name)})" for f in wanted)
+        parts.append(
+            df.selectExpr(f"{_text_literal(name)} AS table_name", f"inline(array({cells}))").where("text IS NOT NULL")
+        )
     if not parts:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, column_name string, text string")
@@ -116,43 +144,37 @@ def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _table_summary(name: str, df: DataFrame) -> DataFrame:
     """One wide aggregate over ``df``, reshaped to one row per column."""
-    aggregates = [F.count(F.lit(1)).alias("n_rows")]
+    aggregates = ["count(1) AS n_rows"]
     per_column = []
+    no_number = "CAST(NULL AS DOUBLE)"
     for i, field in enumerate(df.schema.fields):
-        aggregates.append(F.count_if(is_missing(field.name, field.dataType)).cast("bigint").alias(f"m{i}"))
-        if is_numeric_type(field.dataType):
-            value = missing_aware_value(field.name, field.dataType).cast("double")
+        aggregates.append(f"CAST(count_if({_missing_sql(field)}) AS BIGINT) AS m{i}")
+        numeric = is_numeric_type(field.dataType)
+        if numeric:
+            value = _number_sql(field)
             aggregates += [
-                F.count(value).alias(f"c{i}"),
-                F.avg(value).alias(f"a{i}"),
-                F.stddev_samp(value).alias(f"s{i}"),
-                F.min(value).alias(f"lo{i}"),
-                F.max(value).alias(f"hi{i}"),
+                f"count({value}) AS c{i}",
+                f"avg({value}) AS a{i}",
+                f"stddev_samp({value}) AS s{i}",
+                f"min({value}) AS lo{i}",
+                f"max({value}) AS hi{i}",
             ]
-            stats = [F.col(f"c{i}"), F.col(f"a{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")]
+            stats = [f"c{i}", f"a{i}", f"s{i}", f"lo{i}", f"hi{i}"]
         else:
-            stats = [F.lit(None).cast("bigint"), *[F.lit(None).cast("double")] * 4]
+            stats = ["CAST(NULL AS BIGINT)", no_number, no_number, no_number, no_number]
+        text = isinstance(field.dataType, T.StringType)
         per_column.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(i).alias("position"),
-                F.lit(type_name(field.dataType)).alias("data_type"),
-                F.lit(is_numeric_type(field.dataType)).alias("numeric"),
-                F.lit(isinstance(field.dataType, T.StringType)).alias("text"),
-                F.col("n_rows").alias("n_rows"),
-                (F.col("n_rows") - F.col(f"m{i}")).alias("n_non_null"),
-                F.col(f"m{i}").alias("n_null"),
-                stats[0].alias("count"),
-                stats[1].alias("mean"),
-                stats[2].alias("std"),
-                stats[3].alias("min"),
-                stats[4].alias("max"),
-            )
+            "named_struct("
+            f"'column_name', {_text_literal(field.name)}, 'position', {i}, "
+            f"'data_type', {_text_literal(type_name(field.dataType))}, "
+            f"'numeric', {str(numeric).lower()}, 'text', {str(text).lower()}, "
+            f"'n_rows', n_rows, 'n_non_null', n_rows - m{i}, 'n_null', m{i}, "
+            f"'count', {stats[0]}, 'mean', {stats[1]}, 'std', {stats[2]}, 'min', {stats[3]}, 'max', {stats[4]})"
         )
     return (
-        df.agg(*aggregates)
-        .where(F.col("n_rows") > 0)
-        .select(F.lit(name).alias("table_name"), F.inline(F.array(*per_column)))
+        df.selectExpr(*aggregates)
+        .where("n_rows > 0")
+        .selectExpr(f"{_text_literal(name)} AS table_name", f"inline(array({', '.join(per_column)}))")
     )
 
 
