@@ -247,7 +247,8 @@ class _Profiler:
         self.all_numeric = _by_table(numeric)
 
     def percentiles(self, columns: Mapping[str, Sequence[str]], probs) -> DataFrame:
-        return percentile_table(numeric_cells(self.tables, columns), KEYS, "num", probs, exact=self.exact)
+        sizes = self.summary.select(*KEYS, F.col("count").alias("n"))
+        return percentile_table(numeric_cells(self.tables, columns), KEYS, "num", probs, exact=self.exact, group_sizes=sizes)
 
     def outliers(self, percentiles: DataFrame | None = None) -> DataFrame:
         """q1, q3, iqr, n_outliers and outlier_pct of numeric columns with gaps."""
@@ -340,9 +341,13 @@ def imputation_advice(tables: Mapping[str, DataFrame], exact: bool = True) -> Da
 
 def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75 and max of every numeric column."""
-    numeric = column_summary(tables).where("numeric")
+    summary = column_summary(tables)
+    numeric = summary.where("numeric")
     columns = _by_table({(t, f.name) for t, df in tables.items() for f in _numeric_fields(df)})
-    percentiles = percentile_table(numeric_cells(tables, columns), KEYS, "num", DESCRIBE_PROBS, exact=exact)
+    sizes = summary.select(*KEYS, F.col("count").alias("n"))
+    percentiles = percentile_table(
+        numeric_cells(tables, columns), KEYS, "num", DESCRIBE_PROBS, exact=exact, group_sizes=sizes
+    )
     return numeric.join(percentiles, KEYS, "left").select(
         *KEYS, "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )

@@ -5,9 +5,9 @@ in one buffer, so a global quartile of a unique-valued column would land
 whole on one task. :func:`exact_percentiles` therefore counts values per
 (group, value) first, so repeated values travel once, and then:
 
-* groups with at most ``max_group_values`` distinct values use the
-  ``percentile`` aggregate weighted by those counts: its buffer is bounded
-  by that limit, by construction;
+* groups with at most ``max_group_values`` distinct values use Spark's
+  ``percentile`` aggregate, whose buffer (one entry per distinct value,
+  merged map-side) is then bounded by that limit, by construction;
 * larger groups select ranks through range partitioning: the counts are
   range-partitioned on (group, value), which spreads even a single huge
   group over many tasks in sorted order; per range partition and group
@@ -50,26 +50,31 @@ def exact_percentiles(
     probs: Sequence[float],
     partitions: int | None = None,
     max_group_values: int = DEFAULT_MAX_GROUP_VALUES,
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Interpolated percentiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-NULL value and per
     probability: ``keys..., prob, percentile`` (a double).
+
+    ``group_sizes`` (``keys..., n``: non-NULL values per group), when the
+    caller already knows it, saves the pass that counts distinct values: a
+    group of at most ``max_group_values`` values cannot have more distinct
+    ones.
     """
     keys = list(keys)
-    counts = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_values"))
-    small = counts.join(sizes.where(F.col("distinct_values") <= max_group_values).select(*keys), keys, "left_semi")
-    weighted = small.groupBy(*keys).agg(
-        F.percentile("value", [float(p) for p in probs], F.col("cnt")).alias("__values")
-    )
+    present = values.where(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+    if group_sizes is None:
+        sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    else:
+        sizes = group_sizes.select(*keys, "n")
+    small_groups = sizes.where(F.col("n") <= max_group_values).select(*keys)
+    large_groups = sizes.where(F.col("n") > max_group_values).select(*keys)
+    quantiles = F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("__values")
+    bounded = present.join(small_groups, keys, "left_semi").groupBy(*keys).agg(quantiles)
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__values").alias("percentile"))
-    result = weighted.select(*keys, F.inline(pairs))
-    large_groups = sizes.where(F.col("distinct_values") > max_group_values).select(*keys)
+    result = bounded.select(*keys, F.inline(pairs))
     if large_groups.isEmpty():
         return result
     large = counts.join(large_groups, keys, "left_semi")
@@ -166,10 +171,14 @@ def percentile_table(
     value: str,
     probs: Sequence[float],
     exact: bool = True,
+    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Percentiles pivoted to one row per group, columns ``p<percent>`` (e.g. p25)."""
     keys = list(keys)
-    long = (exact_percentiles if exact else approx_percentiles)(values, keys, value, probs)
+    if exact:
+        long = exact_percentiles(values, keys, value, probs, group_sizes=group_sizes)
+    else:
+        long = approx_percentiles(values, keys, value, probs)
     columns = [
         F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("percentile"))).alias(percentile_column(p)) for p in probs
     ]
