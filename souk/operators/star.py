@@ -81,6 +81,55 @@ def translation_conflicts(translation: DataFrame) -> DataFrame:
     )
 
 
+def join_product_category(
+    fact: DataFrame,
+    products: DataFrame,
+    strict_keys: bool = False,
+    lookup_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Add the product's category name on product_id; skipped when either side lacks the key."""
+    if PRODUCT_KEY not in fact.columns or PRODUCT_KEY not in products.columns:
+        return fact
+    product_categories = select_present(products, [PRODUCT_KEY, CATEGORY_NAME])
+    return _left_join_on(fact, broadcast_if_bounded(product_categories, lookup_row_limit), PRODUCT_KEY, strict_keys)
+
+
+def join_category_translation(
+    fact: DataFrame,
+    translation: DataFrame | None,
+    strict_keys: bool = False,
+    lookup_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Add the English label and ``category``: the label, else the source name, else NULL.
+
+    Without a lookup, with an empty one, or without a category column in
+    the fact, every row's category is ``'UNKNOWN'``; a lookup without the
+    name column leaves the source name as the category.
+    """
+    if CATEGORY_NAME in fact.columns and translation is not None and not translation.isEmpty():
+        if CATEGORY_NAME in translation.columns:
+            lookup = broadcast_if_bounded(category_lookup(translation), lookup_row_limit)
+            fact = _left_join_on(fact, lookup, CATEGORY_NAME, strict_keys)
+            category = F.coalesce(F.col(CATEGORY_LABEL), F.col(CATEGORY_NAME))
+        else:
+            category = F.col(CATEGORY_NAME)
+    else:
+        category = F.lit(UNKNOWN_CATEGORY)
+    return fact.withColumn("category", category)
+
+
+def coerce_amounts(df: DataFrame) -> DataFrame:
+    """``price`` and ``freight_value`` as doubles with NULL/NaN as 0, plus ``total_price``.
+
+    A missing amount column counts as 0 in the total.
+    """
+    amounts = {name: coerce_amount(F.col(name)) for name in ("price", "freight_value") if name in df.columns}
+    df = df.withColumns(amounts) if amounts else df
+    price = F.col("price") if "price" in df.columns else F.lit(0.0)
+    freight = F.col("freight_value") if "freight_value" in df.columns else F.lit(0.0)
+    return df.withColumn("total_price", price + freight)
+
+
 def fact_order_items(
     items: DataFrame,
     orders: DataFrame,
@@ -100,30 +149,9 @@ def fact_order_items(
        ``total_price`` is their sum.
     """
     fact = join_items_orders(parse_date_columns(items), parse_date_columns(orders), strict_keys)
-
-    if PRODUCT_KEY in fact.columns and PRODUCT_KEY in products.columns:
-        product_categories = select_present(products, [PRODUCT_KEY, CATEGORY_NAME])
-        fact = _left_join_on(fact, broadcast_if_bounded(product_categories, lookup_row_limit), PRODUCT_KEY, strict_keys)
-
-    if CATEGORY_NAME in fact.columns and translation is not None and not translation.isEmpty():
-        if CATEGORY_NAME in translation.columns:
-            lookup = broadcast_if_bounded(category_lookup(translation), lookup_row_limit)
-            fact = _left_join_on(fact, lookup, CATEGORY_NAME, strict_keys)
-            category = F.coalesce(F.col(CATEGORY_LABEL), F.col(CATEGORY_NAME))
-        else:
-            category = F.col(CATEGORY_NAME)
-    else:
-        category = F.lit(UNKNOWN_CATEGORY)
-    fact = fact.withColumn("category", category)
-
-    amounts = {}
-    for name in ("price", "freight_value"):
-        if name in fact.columns:
-            amounts[name] = coerce_amount(F.col(name))
-    fact = fact.withColumns(amounts) if amounts else fact
-    price = F.col("price") if "price" in fact.columns else F.lit(0.0)
-    freight = F.col("freight_value") if "freight_value" in fact.columns else F.lit(0.0)
-    return fact.withColumn("total_price", price + freight)
+    fact = join_product_category(fact, products, strict_keys, lookup_row_limit)
+    fact = join_category_translation(fact, translation, strict_keys, lookup_row_limit)
+    return coerce_amounts(fact)
 
 
 def _left_join_on(left: DataFrame, right: DataFrame, key: str, strict_keys: bool) -> DataFrame:

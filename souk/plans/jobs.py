@@ -288,3 +288,19 @@ def reconcile_exports(spark: SparkSession, folder: str, database: str | None = N
 def etl_run(spark: SparkSession, folder: str, output_dir: str | None = None, database: str | None = None) -> DataFrame:
     """The whole batch job over Parquet exports; one report row per result."""
     return run.etl_run(spark, run.load_parquet_exports(spark, folder), output_dir or default_output_dir(spark, "etl_outputs"), database)
+
+
+def join_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw items with the category name of their product."""
+    return star.join_product_category(t.read_table(spark, folder, t.ORDER_ITEMS), t.read_table(spark, folder, t.PRODUCTS))
+
+
+def join_category_translation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw items with their product category, its English label and the resulting category."""
+    with_names = join_product_category(spark, folder)
+    return star.join_category_translation(with_names, t.read_table(spark, folder, t.CATEGORY_TRANSLATION))
+
+
+def coerce_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw items with amounts as doubles (NULL or NaN as 0) and their line totals."""
+    return star.coerce_amounts(t.read_table(spark, folder, t.ORDER_ITEMS))
