@@ -124,15 +124,17 @@ def _ranked_percentiles(counts: DataFrame, keys: list[str], probs: Sequence[floa
     )
     located = located.select(*keys, "part", "prob", "fraction", "side", (F.col("rank") - F.col("offset")).alias("local_rank"))
 
-    # Running counts only inside the partitions that hold a wanted rank.
-    needed = F.broadcast(located.select(*keys, "part").distinct())
+    # Running counts only inside the partitions that hold a wanted rank. The
+    # located ranks are a few rows per group; adaptive execution broadcasts
+    # them when they are small and shuffles them otherwise.
+    needed = located.select(*keys, "part").distinct()
     within = Window.partitionBy(*keys, "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     spans = (
         ranged.join(needed, keys + ["part"], "left_semi")
         .withColumn("span_end", F.sum("cnt").over(within))
         .withColumn("span_start", F.col("span_end") - F.col("cnt"))
     )
-    hits = spans.join(F.broadcast(located), keys + ["part"]).where(
+    hits = spans.join(located, keys + ["part"]).where(
         (F.col("local_rank") >= F.col("span_start")) & (F.col("local_rank") < F.col("span_end"))
     )
     picked = hits.groupBy(*keys, "prob").agg(
