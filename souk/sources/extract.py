@@ -55,6 +55,11 @@ def extract_sources(spark: SparkSession, folder: str) -> tuple[dict[str, DataFra
             log.warning("%s %s: %s", status, path, error)
             manifest.append((source, status, None, None))
             continue
+        if not df.columns:
+            # A file without even a header row has no columns to parse.
+            log.warning("%s %s: no header", UNREADABLE, path)
+            manifest.append((source, UNREADABLE, None, None))
+            continue
         loaded[name] = df
         manifest.append((source, LOADED, n_rows, len(df.columns)))
         log.info("loaded %s: %d rows x %d columns", name, n_rows, len(df.columns))

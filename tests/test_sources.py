@@ -66,6 +66,15 @@ def test_extract_reports_missing_and_loaded(spark, folder):
     assert set(tables) == {"order_headers", "category_translation"}
 
 
+def test_extract_reports_a_file_without_header_as_unreadable(spark, folder):
+    _write(folder, "orders.csv", "index,order_id\n0,a\n")
+    _write(folder, "sellers.csv", "")
+    tables, manifest = extract.extract_sources(spark, folder)
+    report = {r.table_name: r.status for r in manifest.collect()}
+    assert report["sellers"] == "unreadable" and report["orders"] == "loaded"
+    assert "sellers" not in tables
+
+
 def test_extract_fails_when_nothing_loads(spark, folder):
     with pytest.raises(extract.NoSourcesError):
         extract.extract_sources(spark, folder)
