@@ -1,15 +1,18 @@
 """Metrics kept up to date while export records arrive.
 
-Each job reads one export as a file stream, joins it with fixed tables
-where needed, and keeps a running aggregate in Spark's state store. No
-watermark is set: a record of an old month still updates its month, and
-nothing is dropped for lateness. The state holds one small row per month
-or category, so it stays bounded.
-
-After every micro-batch the complete aggregate replaces the result table
-(``foreachBatch``). Replaying a batch after a failure rewrites the same
-table, and the checkpoint folder records progress and state, so a restart
-resumes where it stopped without losing or doubling records.
+Each job reads one export as a file stream. No watermark is set: a record
+of an old month still updates its month, and nothing is dropped for
+lateness. The checkpoint folder records progress, so a restart resumes
+where it stopped without losing or doubling records.
+
+* Orders and reviews need no join: a running aggregate in Spark's state
+  store (one small row per month) is kept, and after every micro-batch the
+  complete aggregate replaces the result table.
+* Items must be joined with the large, fixed orders table. Each micro-batch
+  looks up only the orders its items name (a broadcast of the batch's order
+  ids, proven small by a bounded count), so the orders table is never
+  shuffled per batch; the batch's partial sums are kept under its batch id
+  and the result table is re-totalled from them.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from souk.functions.dates import elapsed_days, month_bucket
 from souk.operators import star
 from souk.operators.cleaning import parse_date_columns
+from souk.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, has_at_most
 from souk.operators.metrics import DELIVERED_TS, PURCHASE_TS, REVIEW_CREATED, REVIEW_SCORE
 from souk.session import checkpoint_dir
 
@@ -43,26 +47,91 @@ def checkpoint_location(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "streams", name)
 
 
-def revenue_by_month(items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame | None) -> DataFrame:
-    """Running revenue per purchase month of a stream of items (complete-mode aggregate)."""
-    fact = star.fact_order_items(items, orders, products, translation)
-    return (
-        fact.where(F.col(PURCHASE_TS).isNotNull())
-        .groupBy(month_bucket(F.col(PURCHASE_TS)).alias("year_month"))
-        .agg(F.sum("total_price").cast("double").alias("revenue"))
-    )
+def _needed_orders(orders: DataFrame, batch: DataFrame, key_row_limit: int) -> DataFrame:
+    """The order rows that can match the batch's items.
 
-
-def revenue_by_category(items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame | None) -> DataFrame:
-    """Running revenue per category of a stream of items."""
-    fact = star.fact_order_items(items, orders, products, translation)
+    The batch's distinct order ids are broadcast when a bounded count proves
+    them few, so the large static orders table is filtered where it is read
+    instead of being shuffled for every micro-batch.
+    """
+    keys = batch.select(F.col(star.ORDER_KEY).alias("__batch_order_id")).distinct()
+    if not has_at_most(keys, key_row_limit):
+        return orders
+    condition = orders[star.ORDER_KEY].eqNullSafe(keys["__batch_order_id"])
+    return orders.join(F.broadcast(keys), condition, "left_semi")
+
+
+def revenue_partials(
+    batch: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    translation: DataFrame | None,
+    by: str,
+    key_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Revenue of one batch of items, per purchase month (``by='month'``) or category (``by='category'``)."""
+    fact = star.fact_order_items(batch, _needed_orders(orders, batch, key_row_limit), products, translation)
+    if by == "month":
+        return (
+            fact.where(F.col(PURCHASE_TS).isNotNull())
+            .groupBy(month_bucket(F.col(PURCHASE_TS)).alias("year_month"))
+            .agg(F.sum("total_price").alias("revenue"))
+        )
     return (
         fact.where(F.col("category").isNotNull())
         .groupBy(F.col("category").alias("product_category"))
-        .agg(F.sum("total_price").cast("double").alias("revenue"))
+        .agg(F.sum("total_price").alias("revenue"))
     )
 
 
+def start_revenue_stream(
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    translation: DataFrame | None,
+    by: str,
+    result_table: str,
+    checkpoint: str,
+    partials_dir: str | None = None,
+    reshape: Callable[[DataFrame], DataFrame] | None = None,
+    available_now: bool = True,
+    key_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
+) -> StreamingQuery:
+    """Keep ``result_table`` equal to the revenue of every item that has arrived.
+
+    Each micro-batch of items is joined with the fixed tables, reduced to
+    one partial sum per month or category and written to ``partials_dir``
+    under its batch id; a replayed batch replaces its own partials, so no
+    item counts twice. The result table is then replaced by the totals of
+    all partials (a few rows per batch), reshaped by ``reshape`` if given.
+    """
+    spark = items.sparkSession
+    partials_path = partials_dir or os.path.join(checkpoint, "partials")
+    key = "year_month" if by == "month" else "product_category"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        partial = revenue_partials(batch, orders, products, translation, by, key_row_limit)
+        (
+            partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(partials_path)
+        )
+        totals = (
+            spark.read.parquet(partials_path)
+            .groupBy(key)
+            .agg(F.sum("revenue").cast("double").alias("revenue"))
+        )
+        result = reshape(totals) if reshape else totals
+        result.write.mode("overwrite").format("parquet").saveAsTable(result_table)
+
+    writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def delivery_days_by_month(orders: DataFrame) -> DataFrame:
     """Running mean of non-negative delivery days per purchase month of a stream of orders."""
     typed = parse_date_columns(orders.select(PURCHASE_TS, DELIVERED_TS))

@@ -114,3 +114,34 @@ def test_item_ingest_lands_each_file_once(spark):
     assert landed[1].shipping_limit_date is None and landed[2].shipping_limit_date is None
     landed_types = [(f.name, f.dataType) for f in ingest.landed_items(spark, table).schema]
     assert landed_types == [(f.name, f.dataType) for f in ingest.ITEM_FILE_SCHEMA]
+
+
+def test_item_revenue_stream_joins_each_batch_and_survives_restarts(spark):
+    base = tempfile.mkdtemp(prefix="souk-revenue-", dir="/tmp")
+    source, checkpoint = os.path.join(base, "arriving"), os.path.join(base, "checkpoint")
+    item_schema = "index bigint, order_id string, product_id string, price double, freight_value double"
+    orders = spark.createDataFrame(
+        [
+            (0, "o1", "delivered", "2021-03-01 10:00:00"),
+            (1, "o2", "delivered", "2021-01-05 10:00:00"),
+            (2, "o2", "canceled", "2021-01-05 10:00:00"),  # re-exported order: its items count twice
+        ],
+        "index bigint, order_id string, order_status string, order_purchase_timestamp string",
+    )
+    products = spark.createDataFrame([(0, "p1", "a")], "index bigint, product_id string, product_category_name string")
+    translation = spark.createDataFrame([(0, "a", "A")], "index bigint, product_category_name string, product_category_name_english string")
+    batches = [
+        [(0, "o1", "p1", 10.0, 1.0)],
+        [(1, "o2", "p1", 5.0, 0.0), (2, "gone", "p1", 7.0, None)],  # a late month and an orphan item
+        [],
+    ]
+    table = "souk_stream_test_revenue"
+    for i, rows in enumerate(batches):
+        if rows:
+            spark.createDataFrame(rows, item_schema).write.parquet(os.path.join(source, f"batch{i}"))
+        stream = stream_metrics.stream_table(spark, os.path.join(source, "*"), spark.createDataFrame([], item_schema).schema)
+        query = stream_metrics.start_revenue_stream(stream, orders, products, translation, "month", table, checkpoint)
+        stream_metrics.run_to_completion(query)
+    spark.catalog.refreshTable(table)
+    got = {r.year_month: r.revenue for r in spark.read.table(table).collect()}
+    assert got == {"2021-01": 10.0, "2021-03": 11.0}
