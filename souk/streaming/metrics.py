@@ -110,16 +110,19 @@ def start_revenue_stream(
     key = "year_month" if by == "month" else "product_category"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = revenue_partials(batch, orders, products, translation, by, key_row_limit)
+        partial = revenue_partials(batch, orders, products, translation, by, key_row_limit).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
         (
-            partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            partial.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(partials_path)
         )
+        # The schema is stated, so a folder holding only empty batches reads as empty.
         totals = (
-            spark.read.parquet(partials_path)
+            spark.read.schema(partial.schema)
+            .parquet(partials_path)
             .groupBy(key)
             .agg(F.sum("revenue").cast("double").alias("revenue"))
         )
