@@ -45,28 +45,6 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return result
 
 
-def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Schema facts per column: table_name, position, column_name, data_type, numeric, text.
-
-    Built from the schemas alone (no data is read).
-    """
-    spark = next(iter(tables.values())).sparkSession
-    rows = [
-        (
-            table_name,
-            position,
-            field.name,
-            type_name(field.dataType),
-            is_numeric_type(field.dataType),
-            isinstance(field.dataType, T.StringType),
-        )
-        for table_name, df in tables.items()
-        for position, field in enumerate(df.schema.fields)
-    ]
-    schema = "table_name string, position int, column_name string, data_type string, numeric boolean, text boolean"
-    return spark.createDataFrame(rows, schema)
-
-
 def _numeric_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if is_numeric_type(f.dataType)]
 

@@ -91,7 +91,7 @@ def start_revenue_stream(
     translation: DataFrame | None,
     by: str,
     result_table: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     partials_dir: str | None = None,
     reshape: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
@@ -104,8 +104,11 @@ def start_revenue_stream(
     under its batch id; a replayed batch replaces its own partials, so no
     item counts twice. The result table is then replaced by the totals of
     all partials (a few rows per batch), reshaped by ``reshape`` if given.
+    ``checkpoint`` defaults to a folder named after the result table inside
+    the session's checkpoint folder.
     """
     spark = items.sparkSession
+    checkpoint = checkpoint or checkpoint_location(spark, result_table)
     partials_path = partials_dir or os.path.join(checkpoint, "partials")
     key = "year_month" if by == "month" else "product_category"
 
@@ -179,7 +182,7 @@ def replace_table_each_batch(table: str, reshape: Callable[[DataFrame], DataFram
 def start_result_stream(
     aggregate: DataFrame,
     result_table: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     reshape: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     query_name: str | None = None,
@@ -187,8 +190,11 @@ def start_result_stream(
     """Start keeping ``result_table`` equal to the complete ``aggregate``.
 
     ``available_now`` processes what has arrived and stops; otherwise the
-    stream keeps running with the default trigger.
+    stream keeps running with the default trigger. ``checkpoint`` defaults
+    to a folder named after the result table inside the session's
+    checkpoint folder.
     """
+    checkpoint = checkpoint or checkpoint_location(aggregate.sparkSession, result_table)
     writer = (
         aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
