@@ -58,7 +58,7 @@ def test_publish_twice_keeps_one_copy_and_skips_empty(spark):
     publish.publish_tables(spark, {"Top-Items": result, "Nothing": empty}, database)
     assert first == {"top_items": (2, "published")}
     assert spark.read.table(f"{database}.top_items").count() == 2
-    assert not spark.catalog.tableExists("nothing", database)
+    assert not spark.catalog.tableExists(f"{database}.nothing")
     check = publish.reconcile_tables(spark, {"Top-Items": result}, database).first()
     assert (check.n_missing, check.n_extra) == (0, 0)
 
