@@ -65,15 +65,22 @@ def etl_run(
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
+    failures: dict[str, Exception] = {}
+
     def publish_fact(fact: DataFrame) -> DataFrame:
-        # The published table is the one copy the metrics read.
+        # The published table is the one copy the metrics read; if it cannot
+        # be written, a checkpoint serves them and the failure is raised later.
         if fact.isEmpty():
             return cut_lineage(fact)
-        fact.write.mode("overwrite").format("parquet").saveAsTable(fact_target)
+        try:
+            fact.write.mode("overwrite").format("parquet").saveAsTable(fact_target)
+        except Exception as error:  # every write is tried before failing
+            log.error("could not publish %s: %s", fact_target, error)
+            failures[FACT_ORDER_ITEMS] = error
+            return cut_lineage(fact)
         return spark.read.table(fact_target)
 
     results = build_results(tables, share_fact=publish_fact)
-    failures: dict[str, Exception] = {}
     try:
         csv_report = publish.write_metric_csvs(spark, results, output_dir)
     except publish.PublishError as error:
