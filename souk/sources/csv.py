@@ -110,26 +110,26 @@ def inferred_types(raw: DataFrame) -> dict[str, str]:
     if not raw.columns:
         return {}
     checks = []
-    for name in raw.columns:
+    for i, name in enumerate(raw.columns):
         value = F.col(f"`{name}`")
         absent = value.isNull()
         checks += [
-            F.bool_and(absent | (value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull())).alias(f"{name}\u0001int"),
-            F.bool_and(absent | value.rlike(DECIMAL_PATTERN)).alias(f"{name}\u0001num"),
-            F.bool_and(absent | value.isin(*TRUE_TOKENS, *FALSE_TOKENS)).alias(f"{name}\u0001bool"),
-            F.bool_or(~absent).alias(f"{name}\u0001any"),
+            F.bool_and(absent | (value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull())).alias(f"int{i}"),
+            F.bool_and(absent | value.rlike(DECIMAL_PATTERN)).alias(f"num{i}"),
+            F.bool_and(absent | value.isin(*TRUE_TOKENS, *FALSE_TOKENS)).alias(f"bool{i}"),
+            F.bool_or(~absent).alias(f"any{i}"),
         ]
     # One row of flags per column: bounded by the width of the file.
     flags = raw.agg(*checks).first()
     types = {}
-    for name in raw.columns:
-        if not flags[f"{name}\u0001any"]:
+    for i, name in enumerate(raw.columns):
+        if not flags[f"any{i}"]:
             types[name] = "double"
-        elif flags[f"{name}\u0001int"]:
+        elif flags[f"int{i}"]:
             types[name] = "bigint"
-        elif flags[f"{name}\u0001num"]:
+        elif flags[f"num{i}"]:
             types[name] = "double"
-        elif flags[f"{name}\u0001bool"]:
+        elif flags[f"bool{i}"]:
             types[name] = "boolean"
         else:
             types[name] = "string"
