@@ -135,14 +135,16 @@ def parse_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.parse_date_columns(t.read_table(spark, folder, t.ORDER_HEADERS))
 
 
-def date_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Date texts of orders, items and reviews that fail to parse."""
-    return cleaning.date_parse_rejects(t.read_tables(spark, folder, (t.ORDER_HEADERS, t.ORDER_ITEMS, t.ORDER_REVIEWS)))
+def date_parse_rejects(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Date texts of orders, items and reviews that fail to parse, written as a quarantine table."""
+    rejects = cleaning.date_parse_rejects(t.read_tables(spark, folder, (t.ORDER_HEADERS, t.ORDER_ITEMS, t.ORDER_REVIEWS)))
+    return publish.write_quarantine(spark, rejects, "date_parse_rejects", database)
 
 
-def amount_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Item rows whose price or freight is missing."""
-    return cleaning.amount_rejects(t.read_table(spark, folder, t.ORDER_ITEMS))
+def amount_rejects(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Item rows whose price or freight is missing, written as a quarantine table."""
+    rejects = cleaning.amount_rejects(t.read_table(spark, folder, t.ORDER_ITEMS))
+    return publish.write_quarantine(spark, rejects, "amount_rejects", database)
 
 
 def deduplicate_rows(spark: SparkSession, folder: str) -> DataFrame:

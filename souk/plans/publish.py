@@ -120,3 +120,19 @@ def reconcile_tables(
     for part in parts[1:]:
         report = report.unionByName(part)
     return report
+
+
+QUARANTINE_PREFIX = "quarantine_"
+
+
+def write_quarantine(spark: SparkSession, rejects: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Replace the quarantine table ``quarantine_<name>`` with ``rejects`` and return it as written.
+
+    Unlike results, a quarantine is written even when empty: it states the
+    rejects of the latest run, so an older list must not survive.
+    """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    target = qualified(QUARANTINE_PREFIX + table_name_for(name), database)
+    rejects.write.mode("overwrite").format("parquet").saveAsTable(target)
+    return spark.read.table(target)

@@ -145,3 +145,12 @@ def test_item_revenue_stream_joins_each_batch_and_survives_restarts(spark):
     spark.catalog.refreshTable(table)
     got = {r.year_month: r.revenue for r in spark.read.table(table).collect()}
     assert got == {"2021-01": 10.0, "2021-03": 11.0}
+
+
+def test_quarantine_is_replaced_even_when_empty(spark):
+    rejects = spark.createDataFrame([(1, "o1", True, False)], "index bigint, order_id string, price_missing boolean, freight_missing boolean")
+    first = publish.write_quarantine(spark, rejects, "amount_rejects", "souk_quarantine_test")
+    assert first.count() == 1
+    second = publish.write_quarantine(spark, rejects.limit(0), "amount_rejects", "souk_quarantine_test")
+    assert second.count() == 0
+    assert spark.catalog.tableExists("souk_quarantine_test.quarantine_amount_rejects")
