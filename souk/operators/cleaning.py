@@ -155,3 +155,13 @@ def duplicate_row_report(tables: Mapping[str, DataFrame], ignore: Iterable[str]
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def drop_null_rows(df: DataFrame, subset: Iterable[str]) -> DataFrame:
+    """Rows where none of ``subset`` is missing (NULL, or NaN in floating-point columns)."""
+    return df.na.drop(how="any", subset=list(subset))
+
+
+def keep_valid_durations(df: DataFrame, column: str = "delivery_days") -> DataFrame:
+    """Rows with a non-negative duration; a missing duration is dropped too."""
+    return df.where(F.col(column) >= 0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.dates import elapsed_days, month_bucket
-from souk.operators.cleaning import parse_date_columns
+from souk.operators.cleaning import drop_null_rows, keep_valid_durations, parse_date_columns
 from souk.tables import ROW_NUMBER_COLUMN
 
 PURCHASE_TS = "order_purchase_timestamp"
@@ -35,7 +35,7 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     if PURCHASE_TS not in fact.columns:
         return _empty(fact, "year_month string, revenue double")
     return (
-        fact.where(F.col(PURCHASE_TS).isNotNull())
+        drop_null_rows(fact, [PURCHASE_TS])
         .groupBy(month_bucket(F.col(PURCHASE_TS)).alias("year_month"))
         .agg(F.sum("total_price").cast("double").alias("revenue"))
         .orderBy("year_month")
@@ -91,8 +91,7 @@ def delivery_metrics(orders: DataFrame) -> DataFrame:
     typed = parse_date_columns(orders.select(PURCHASE_TS, DELIVERED_TS))
     days = elapsed_days(F.col(PURCHASE_TS), F.col(DELIVERED_TS))
     return (
-        typed.select(month_bucket(F.col(PURCHASE_TS)).alias("year_month"), days.alias("delivery_days"))
-        .where(F.col("delivery_days") >= 0)
+        keep_valid_durations(typed.select(month_bucket(F.col(PURCHASE_TS)).alias("year_month"), days.alias("delivery_days")))
         .groupBy("year_month")
         .agg(F.avg("delivery_days").alias("avg_delivery_days"))
         .orderBy("year_month")
@@ -112,7 +111,7 @@ def reviews_monthly(reviews: DataFrame | None) -> DataFrame:
         return _empty(reviews, schema)
     typed = parse_date_columns(reviews.select(REVIEW_SCORE, REVIEW_CREATED))
     return (
-        typed.where(F.col(REVIEW_SCORE).isNotNull() & F.col(REVIEW_CREATED).isNotNull())
+        drop_null_rows(typed, [REVIEW_SCORE, REVIEW_CREATED])
         .groupBy(month_bucket(F.col(REVIEW_CREATED)).alias("year_month"))
         .agg(F.avg(F.col(REVIEW_SCORE).cast("double")).alias("avg_review_score"))
         .orderBy("year_month")

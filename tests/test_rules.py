@@ -193,3 +193,13 @@ def test_duplicates_ignore_the_row_number(spark):
     assert (report.n_rows, report.n_distinct, report.n_repeated) == (5, 3, 2)
     kept = sorted(r["index"] for r in cleaning.drop_repeated_rows(df).collect())
     assert kept == [1, 3, 5]
+
+
+def test_drop_null_rows_and_line_totals(spark):
+    from souk.functions.amounts import line_total
+
+    df = spark.createDataFrame([(1, 2.0, "a"), (2, float("nan"), "b"), (3, None, None), (4, 1.0, None)], "k bigint, x double, s string")
+    assert sorted(r.k for r in cleaning.drop_null_rows(df, ["x"]).collect()) == [1, 4]
+    assert sorted(r.k for r in cleaning.drop_null_rows(df, ["x", "s"]).collect()) == [1]
+    totals = [r[0] for r in df.orderBy("k").select(line_total(F.col("x"), F.lit("3"))).collect()]
+    assert totals == [5.0, 3.0, 3.0, 4.0]
