@@ -61,3 +61,31 @@ def test_strict_keys_never_add_rows(spark, medium_dir):
     strict = jobs.fact_order_items_strict_keys(spark, medium_dir).count()
     items = t.read_table(spark, medium_dir, t.ORDER_ITEMS).count()
     assert items <= strict <= loose
+
+
+def test_a_hot_key_holding_a_third_of_the_rows(spark):
+    # Made-up rows: one order holds a third of all items, and another third have no order id.
+    items = spark.range(3000).selectExpr(
+        "id AS index",
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN NULL ELSE concat('o', CAST(id AS STRING)) END AS order_id",
+        "concat('p', CAST(id % 7 AS STRING)) AS product_id",
+        "1.0D AS price",
+        "0.5D AS freight_value",
+    )
+    orders = spark.range(3000).selectExpr(
+        "id AS index",
+        "CASE WHEN id = 0 THEN 'hot' WHEN id = 1 THEN NULL ELSE concat('o', CAST(id AS STRING)) END AS order_id",
+        "'2021-05-01 00:00:00' AS order_purchase_timestamp",
+    )
+    products = spark.range(7).selectExpr("id AS index", "concat('p', CAST(id AS STRING)) AS product_id", "'c' AS product_category_name")
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+        fact = star.fact_order_items(items, orders, products, None, lookup_row_limit=0)
+        assert fact.count() == 3000
+        revenue = metrics.monthly_revenue(fact).collect()
+        assert [(r.year_month, r.revenue) for r in revenue] == [("2021-05", 4500.0)]
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
