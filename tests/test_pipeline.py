@@ -80,3 +80,13 @@ def test_transform_summary_counts(spark):
     counts = {r.table_name: r.n_rows for r in summary.collect()}
     assert counts["fact_order_items"] == 4 and counts["dim_customers"] == 3
     assert {r.category for r in results["fact_order_items"].collect()} == {"UNKNOWN"}
+
+
+def test_command_line_run_over_parquet_exports(spark, small_dir, capsys):
+    out = tempfile.mkdtemp(prefix="souk-cli-", dir="/tmp")
+    run.main(["--data-dir", small_dir, "--out", out, "--database", "souk_cli_test", "--format", "parquet"])
+    printed = capsys.readouterr().out
+    for name in transform.RESULT_NAMES:
+        assert name in printed
+    assert spark.catalog.tableExists("souk_cli_test.fact_order_items")
+    assert os.path.isdir(os.path.join(out, "monthly_revenue.csv"))
