@@ -352,8 +352,10 @@ def describe_categorical(tables: Mapping[str, DataFrame], exact_unique: bool = T
     code-point order. With ``exact_unique=False`` the distinct count comes
     from a HyperLogLog sketch per column, capped by the count.
     """
-    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
-    text_columns = summary.where("text").select(*KEYS)
+    spark = next(iter(tables.values())).sparkSession
+    # Text columns of the non-empty tables, from the schemas: one row per column.
+    names = [(name, f.name) for name, df in tables.items() if not df.isEmpty() for f in _text_fields(df)]
+    text_columns = spark.createDataFrame(names, "table_name string, column_name string")
     result = text_columns.join(_most_frequent(value_frequencies(tables)), KEYS, "left")
     count = F.coalesce(F.col("count"), F.lit(0).cast("bigint"))
     if exact_unique:
