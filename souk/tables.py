@@ -1,7 +1,7 @@
 """Names of the marketplace exports and how to load them.
 
 Each export is one table. Parquet copies live as ``<table>.parquet`` in a
-folder; CSV exports use the source names of the original export files
+folder; CSV exports use the source names of the export files
 (``orders.csv`` holds the order headers, ``translation.csv`` the category
 translation lookup).
 """
