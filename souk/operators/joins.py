@@ -1,7 +1,7 @@
 """Join helpers with the export's matching rules.
 
 Exports are joined with left outer equi-joins. By default a NULL key matches
-a NULL key, as in the exports' established metrics; ``strict_keys=True``
+a NULL key (NULL-safe equality); ``strict_keys=True``
 makes a NULL key match nothing, which avoids pairing every NULL key on one
 side with every NULL key on the other when the tables are large.
 
