@@ -146,3 +146,36 @@ def describe_categorical(tables) -> pd.DataFrame:
         top = min((v for v, n in counts.items() if n == best), key=lambda v: v.encode("utf-8"))
         rows.append((t, c, len(values), len(counts), top, int(best)))
     return pd.DataFrame(rows, columns=["table_name", "column_name", "count", "n_unique", "top", "freq"])
+
+
+def profile_dataset(tables) -> pd.DataFrame:
+    """Every statistic per column of every non-empty table, in table and position order."""
+    quartiles = {(t, c): (q1, q3, iqr, n, pct) for t, c, _, _, q1, q3, iqr, n, pct in quartile_rows(tables)}
+    numeric = {(r.table_name, r.column_name): r for r in describe_numeric(tables).itertuples(index=False)}
+    text = {(r.table_name, r.column_name): r for r in describe_categorical(tables).itertuples(index=False)}
+    advice = {(r.table_name, r.column_name): r.strategy for r in imputation_advice(tables).itertuples(index=False)}
+    rows = []
+    for t, p, c, s in column_rows(tables):
+        kind = type_of(s)
+        n_null = int(s.isna().sum())
+        q = quartiles.get((t, c), (None,) * 5)
+        num = numeric.get((t, c))
+        txt = text.get((t, c))
+        rows.append(
+            (
+                t, p, c, kind, int(s.notna().sum()), n_null, 100.0 * n_null / len(s),
+                *q,
+                advice.get((t, c)),
+                num[2] if num else (txt[2] if txt else None),
+                *(tuple(num[3:]) if num else (None,) * 7),
+                txt[3] if txt else None,
+                txt[4] if txt else None,
+                txt[5] if txt else None,
+            )
+        )
+    columns = [
+        "table_name", "position", "column_name", "data_type", "n_non_null", "n_null", "null_pct", "q1", "q3", "iqr",
+        "n_outliers", "outlier_pct", "strategy", "count", "mean", "std", "min", "p25", "p50", "p75", "max",
+        "n_unique", "top", "freq",
+    ]
+    return pd.DataFrame(rows, columns=columns).sort_values(["table_name", "position"], kind="stable")

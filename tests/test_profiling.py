@@ -8,7 +8,15 @@ from souk.plans import jobs
 from tests import brute
 from tests.compare import assert_same_rows
 
-CASES = ["profile_columns", "profile_quartiles", "profile_outliers", "imputation_advice", "describe_numeric", "describe_categorical"]
+CASES = [
+    "profile_columns",
+    "profile_quartiles",
+    "profile_outliers",
+    "imputation_advice",
+    "describe_numeric",
+    "describe_categorical",
+    "profile_dataset",
+]
 
 
 @pytest.mark.parametrize("name", CASES)
