@@ -38,6 +38,9 @@ DEFAULT_ACCURACY = 10_000
 # Largest number of distinct values of a group that one task may buffer.
 DEFAULT_MAX_GROUP_VALUES = 1_000_000
 
+# Groups up to this size get exact percentiles even when approximate ones are asked for.
+DEFAULT_EXACT_BELOW = 10_000
+
 
 def _range_partitions(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -71,10 +74,7 @@ def exact_percentiles(
         sizes = group_sizes.select(*keys, "n")
     small_groups = sizes.where(F.col("n") <= max_group_values).select(*keys)
     large_groups = sizes.where(F.col("n") > max_group_values).select(*keys)
-    quantiles = F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("__values")
-    bounded = present.join(small_groups, keys, "left_semi").groupBy(*keys).agg(quantiles)
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__values").alias("percentile"))
-    result = bounded.select(*keys, F.inline(pairs))
+    result = _bounded_exact(present.join(small_groups, keys, "left_semi"), keys, value, probs)
     if large_groups.isEmpty():
         return result
     large = counts.join(large_groups, keys, "left_semi")
@@ -154,17 +154,43 @@ def approx_percentiles(
     value: str,
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
+    group_sizes: DataFrame | None = None,
+    exact_below: int = DEFAULT_EXACT_BELOW,
 ) -> DataFrame:
     """Percentiles of ``value`` per group with rank error about n / ``accuracy``.
 
-    Same output as :func:`exact_percentiles`; each result is one of the
-    group's values. One aggregation pass with map-side sketches.
+    Same output as :func:`exact_percentiles`. Large groups use mergeable
+    sketches (``percentile_approx``), one aggregation pass. A sketch returns
+    the value at rank ceil(p * n) - 1, up to one rank from the interpolation
+    position p * (n - 1); that is more than 1% of n below 100 values. So when
+    ``group_sizes`` (``keys..., n``) is known, groups of at most
+    ``exact_below`` values get exact percentiles instead, which at that size
+    cost no more than the sketch.
     """
     keys = list(keys)
+    present = values.where(F.col(value).isNotNull())
+    if group_sizes is None:
+        return _sketched(present, keys, value, probs, accuracy)
+    sizes = group_sizes.select(*keys, "n")
+    small = present.join(sizes.where(F.col("n") <= exact_below).select(*keys), keys, "left_semi")
+    large = present.join(sizes.where(F.col("n") > exact_below).select(*keys), keys, "left_semi")
+    return _bounded_exact(small, keys, value, probs).unionByName(_sketched(large, keys, value, probs, accuracy))
+
+
+def _sketched(present: DataFrame, keys: list[str], value: str, probs: Sequence[float], accuracy: int) -> DataFrame:
     sketch = F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy)
-    per_group = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(sketch.alias("__values"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__values").alias("percentile"))
-    return per_group.select(*keys, F.inline(pairs))
+    per_group = present.groupBy(*keys).agg(sketch.alias("__values"))
+    return per_group.select(*keys, F.inline(_zipped(probs)))
+
+
+def _bounded_exact(present: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Spark's exact percentile aggregate, for groups whose size is known to be bounded."""
+    quantiles = F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("__values")
+    return present.groupBy(*keys).agg(quantiles).select(*keys, F.inline(_zipped(probs)))
+
+
+def _zipped(probs: Sequence[float]):
+    return F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__values").alias("percentile"))
 
 
 def percentile_table(
@@ -180,7 +206,7 @@ def percentile_table(
     if exact:
         long = exact_percentiles(values, keys, value, probs, group_sizes=group_sizes)
     else:
-        long = approx_percentiles(values, keys, value, probs)
+        long = approx_percentiles(values, keys, value, probs, group_sizes=group_sizes)
     columns = [
         F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("percentile"))).alias(percentile_column(p)) for p in probs
     ]
