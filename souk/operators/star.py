@@ -106,16 +106,25 @@ def join_category_translation(
     the fact, every row's category is ``'UNKNOWN'``; a lookup without the
     name column leaves the source name as the category.
     """
-    if CATEGORY_NAME in fact.columns and translation is not None and not translation.isEmpty():
-        if CATEGORY_NAME in translation.columns:
-            lookup = broadcast_if_bounded(category_lookup(translation), lookup_row_limit)
-            fact = _left_join_on(fact, lookup, CATEGORY_NAME, strict_keys)
-            category = F.coalesce(F.col(CATEGORY_LABEL), F.col(CATEGORY_NAME))
-        else:
-            category = F.col(CATEGORY_NAME)
-    else:
-        category = F.lit(UNKNOWN_CATEGORY)
-    return fact.withColumn("category", category)
+    unknown = fact.withColumn("category", F.lit(UNKNOWN_CATEGORY))
+    if CATEGORY_NAME not in fact.columns or translation is None:
+        return unknown
+    if CATEGORY_NAME not in translation.columns or CATEGORY_LABEL not in translation.columns:
+        if translation.isEmpty():
+            return unknown
+        if CATEGORY_NAME not in translation.columns:
+            return fact.withColumn("category", F.col(CATEGORY_NAME))
+        raise MissingKeyError(
+            "the category translation has product_category_name but no product_category_name_english"
+        )
+    lookup = category_lookup(translation)
+    # One bounded count says both whether the lookup is empty and whether it may be broadcast.
+    size = lookup.limit(lookup_row_limit + 1).count()
+    if size == 0:
+        return unknown
+    side = F.broadcast(lookup) if size <= lookup_row_limit else lookup
+    joined = _left_join_on(fact, side, CATEGORY_NAME, strict_keys)
+    return joined.withColumn("category", F.coalesce(F.col(CATEGORY_LABEL), F.col(CATEGORY_NAME)))
 
 
 def coerce_amounts(df: DataFrame) -> DataFrame:
