@@ -5,9 +5,8 @@ a NULL key (NULL-safe equality); ``strict_keys=True``
 makes a NULL key match nothing, which avoids pairing every NULL key on one
 side with every NULL key on the other when the tables are large.
 
-Small lookup sides are broadcast only after a bounded row count proves they
-are small; larger sides fall back to a shuffle join, where adaptive query
-execution can still split skewed keys.
+No side carries a broadcast hint: Spark broadcasts by the size in bytes, and
+adaptive query execution can split skewed keys of the other joins.
 """
 
 from __future__ import annotations
@@ -17,20 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast.
-DEFAULT_BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven to be at most ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def key_match(left: DataFrame, right: DataFrame, left_key: str, right_key: str, strict_keys: bool) -> Column:
     """Equality of two keys; NULL matches NULL unless ``strict_keys``."""
     if strict_keys:

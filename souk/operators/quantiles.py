@@ -3,21 +3,15 @@
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, so a global quartile of a unique-valued column would land
 whole on one task. :func:`exact_percentiles` therefore counts values per
-(group, value) first, so repeated values travel once, and then:
-
-* groups with at most ``max_group_values`` distinct values use Spark's
-  ``percentile`` aggregate, whose buffer (one entry per distinct value,
-  merged map-side) is then bounded by that limit, by construction;
-* larger groups select ranks through range partitioning: the counts are
-  range-partitioned on (group, value), which spreads even a single huge
-  group over many tasks in sorted order; per range partition and group
-  the row total is summed, a window over these few totals gives each
-  partition's starting rank, and only the partitions that hold a wanted
-  rank are scanned with a running sum.
-
-No step holds more than a bounded buffer or one range partition, and the
-driver only sees plans and whether any large group exists. Percentiles interpolate linearly: with the n values of a group
-sorted as x0..x(n-1), percentile p is read at position p*(n-1).
+(group, value) first, so repeated values travel once, and then
+selects ranks through range partitioning: the counts are range-partitioned on
+(group, value), which spreads even a single huge group over many tasks in
+sorted order; per range partition and group the row total is summed, a window
+over these few totals gives each partition's starting rank, and only the
+partitions that hold a wanted rank are scanned with a running sum.
+
+No step holds more than one range partition, and the driver only sees plans.
+Percentiles interpolate linearly: with the n values of a group sorted as x0..x(n-1), percentile p is read at position p*(n-1).
 
 :func:`approx_percentiles` is the one-pass alternative for very large
 tables: ``percentile_approx`` merges bounded sketches map-side.
@@ -27,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.session import cut_lineage
@@ -35,11 +29,8 @@ from souk.session import cut_lineage
 # Relative rank error of the approximate percentiles is about 1 / accuracy.
 DEFAULT_ACCURACY = 10_000
 
-# Largest number of distinct values of a group that one task may buffer.
-DEFAULT_MAX_GROUP_VALUES = 1_000_000
-
-# Groups up to this size get exact percentiles even when approximate ones are asked for.
-DEFAULT_EXACT_BELOW = 10_000
+# Steps of the grid of percentiles that an approximate one is read from.
+GRID = 400
 
 
 def _range_partitions(df: DataFrame) -> int:
@@ -47,42 +38,21 @@ def _range_partitions(df: DataFrame) -> int:
 
 
 def exact_percentiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    partitions: int | None = None,
-    max_group_values: int = DEFAULT_MAX_GROUP_VALUES,
-    group_sizes: DataFrame | None = None,
+    values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], partitions: int | None = None
 ) -> DataFrame:
     """Interpolated percentiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-NULL value and per
     probability: ``keys..., prob, percentile`` (a double).
-
-    ``group_sizes`` (``keys..., n``: non-NULL values per group), when the
-    caller already knows it, saves the pass that counts distinct values: a
-    group of at most ``max_group_values`` values cannot have more distinct
-    ones.
     """
     keys = list(keys)
     present = values.where(F.col(value).isNotNull())
     counts = present.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
-    if group_sizes is None:
-        sizes = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    else:
-        sizes = group_sizes.select(*keys, "n")
-    small_groups = sizes.where(F.col("n") <= max_group_values).select(*keys)
-    large_groups = sizes.where(F.col("n") > max_group_values).select(*keys)
-    result = _bounded_exact(present.join(small_groups, keys, "left_semi"), keys, value, probs)
-    if large_groups.isEmpty():
-        return result
-    large = counts.join(large_groups, keys, "left_semi")
-    return result.unionByName(_ranked_percentiles(large, keys, probs, partitions or _range_partitions(values)))
+    return _ranked_percentiles(counts, keys, probs, partitions or _range_partitions(values))
 
 
 def _ranked_percentiles(counts: DataFrame, keys: list[str], probs: Sequence[float], partitions: int) -> DataFrame:
-    """Percentiles of large groups by range partitioning of their (value, cnt) rows."""
+    """Percentiles by range partitioning of their (value, cnt) rows."""
     ranged = counts.repartitionByRange(partitions, *keys, "value").withColumn(
         "part", F.spark_partition_id()
     )
@@ -149,48 +119,33 @@ def _ranked_percentiles(counts: DataFrame, keys: list[str], probs: Sequence[floa
 
 
 def approx_percentiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    group_sizes: DataFrame | None = None,
-    exact_below: int = DEFAULT_EXACT_BELOW,
+    values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
-    """Percentiles of ``value`` per group with rank error about n / ``accuracy``.
-
-    Same output as :func:`exact_percentiles`. Large groups use mergeable
-    sketches (``percentile_approx``), one aggregation pass. A sketch returns
-    the value at rank ceil(p * n) - 1, up to one rank from the interpolation
-    position p * (n - 1); that is more than 1% of n below 100 values. So when
-    ``group_sizes`` (``keys..., n``) is known, groups of at most
-    ``exact_below`` values get exact percentiles instead, which at that size
-    cost no more than the sketch.
+    """Percentiles of ``value`` per group, off by well under 1% of the group's ranks.
+
+    Same output as :func:`exact_percentiles`, from one pass of mergeable
+    sketches. A sketch gives the values on a grid of ``GRID`` steps. With n
+    values, the one at index i is read from the grid's entry nearest to
+    (i + 0.5) * GRID / n, and percentile p interpolates between the indexes
+    around p * (n - 1). Groups of fewer than ``GRID`` values come out exact.
     """
     keys = list(keys)
-    present = values.where(F.col(value).isNotNull())
-    if group_sizes is None:
-        return _sketched(present, keys, value, probs, accuracy)
-    sizes = group_sizes.select(*keys, "n")
-    small = present.join(sizes.where(F.col("n") <= exact_below).select(*keys), keys, "left_semi")
-    large = present.join(sizes.where(F.col("n") > exact_below).select(*keys), keys, "left_semi")
-    return _bounded_exact(small, keys, value, probs).unionByName(_sketched(large, keys, value, probs, accuracy))
-
-
-def _sketched(present: DataFrame, keys: list[str], value: str, probs: Sequence[float], accuracy: int) -> DataFrame:
-    sketch = F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy)
-    per_group = present.groupBy(*keys).agg(sketch.alias("__values"))
-    return per_group.select(*keys, F.inline(_zipped(probs)))
-
-
-def _bounded_exact(present: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Spark's exact percentile aggregate, for groups whose size is known to be bounded."""
-    quantiles = F.percentile(F.col(value).cast("double"), [float(p) for p in probs]).alias("__values")
-    return present.groupBy(*keys).agg(quantiles).select(*keys, F.inline(_zipped(probs)))
+    grid = [i / GRID for i in range(GRID + 1)]
+    sketch = F.percentile_approx(F.col(value).cast("double"), grid, accuracy)
+    groups = (
+        values.where(F.col(value).isNotNull())
+        .groupBy(*keys)
+        .agg(sketch.alias("__grid"), F.count(F.lit(1)).alias("__n"))
+        .withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("__at", F.col("prob") * (F.col("__n") - 1))
+    )
 
+    def at_index(index: Column) -> Column:
+        return F.get("__grid", F.least(F.round((index + 0.5) * GRID / F.col("__n")), F.lit(GRID)).cast("int"))
 
-def _zipped(probs: Sequence[float]):
-    return F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("__values").alias("percentile"))
+    low = at_index(F.floor("__at"))
+    high = at_index(F.least(F.floor("__at") + 1, F.col("__n") - 1))
+    return groups.select(*keys, "prob", (low + (high - low) * (F.col("__at") - F.floor("__at"))).alias("percentile"))
 
 
 def percentile_table(
@@ -199,14 +154,13 @@ def percentile_table(
     value: str,
     probs: Sequence[float],
     exact: bool = True,
-    group_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Percentiles pivoted to one row per group, columns ``p<percent>`` (e.g. p25)."""
     keys = list(keys)
     if exact:
-        long = exact_percentiles(values, keys, value, probs, group_sizes=group_sizes)
+        long = exact_percentiles(values, keys, value, probs)
     else:
-        long = approx_percentiles(values, keys, value, probs, group_sizes=group_sizes)
+        long = approx_percentiles(values, keys, value, probs)
     columns = [
         F.max(F.when(F.col("prob") == F.lit(float(p)), F.col("percentile"))).alias(percentile_column(p)) for p in probs
     ]

@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.amounts import coerce_amount
 from souk.operators.cleaning import parse_date_columns
-from souk.operators.joins import (
-    DEFAULT_BROADCAST_ROW_LIMIT,
-    broadcast_if_bounded,
-    key_match,
-    left_join_suffixed,
-    select_present,
-)
+from souk.operators.joins import key_match, left_join_suffixed, select_present
 from souk.tables import ROW_NUMBER_COLUMN
 
 ORDER_KEY = "order_id"
@@ -85,20 +79,18 @@ def join_product_category(
     fact: DataFrame,
     products: DataFrame,
     strict_keys: bool = False,
-    lookup_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add the product's category name on product_id; skipped when either side lacks the key."""
     if PRODUCT_KEY not in fact.columns or PRODUCT_KEY not in products.columns:
         return fact
     product_categories = select_present(products, [PRODUCT_KEY, CATEGORY_NAME])
-    return _left_join_on(fact, broadcast_if_bounded(product_categories, lookup_row_limit), PRODUCT_KEY, strict_keys)
+    return _left_join_on(fact, product_categories, PRODUCT_KEY, strict_keys)
 
 
 def join_category_translation(
     fact: DataFrame,
     translation: DataFrame | None,
     strict_keys: bool = False,
-    lookup_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add the English label and ``category``: the label, else the source name, else NULL.
 
@@ -118,12 +110,9 @@ def join_category_translation(
             "the category translation has product_category_name but no product_category_name_english"
         )
     lookup = category_lookup(translation)
-    # One bounded count says both whether the lookup is empty and whether it may be broadcast.
-    size = lookup.limit(lookup_row_limit + 1).count()
-    if size == 0:
+    if translation.isEmpty():
         return unknown
-    side = F.broadcast(lookup) if size <= lookup_row_limit else lookup
-    joined = _left_join_on(fact, side, CATEGORY_NAME, strict_keys)
+    joined = _left_join_on(fact, lookup, CATEGORY_NAME, strict_keys)
     return joined.withColumn("category", F.coalesce(F.col(CATEGORY_LABEL), F.col(CATEGORY_NAME)))
 
 
@@ -145,7 +134,6 @@ def fact_order_items(
     products: DataFrame,
     translation: DataFrame | None = None,
     strict_keys: bool = False,
-    lookup_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """The item-level fact table.
 
@@ -158,8 +146,8 @@ def fact_order_items(
        ``total_price`` is their sum.
     """
     fact = join_items_orders(parse_date_columns(items), parse_date_columns(orders), strict_keys)
-    fact = join_product_category(fact, products, strict_keys, lookup_row_limit)
-    fact = join_category_translation(fact, translation, strict_keys, lookup_row_limit)
+    fact = join_product_category(fact, products, strict_keys)
+    fact = join_category_translation(fact, translation, strict_keys)
     return coerce_amounts(fact)
 
 

@@ -16,20 +16,39 @@ from pyspark.sql import DataFrame, SparkSession
 from souk import tables as t
 from souk.operators import cleaning, metrics, profiling, quality, star
 from souk.plans import publish, run, transform
+from souk.session import cut_lineage
 from souk.sources import extract
+from souk.sources.warehouse import replace_table
 
 
 def _fact(spark: SparkSession, folder: str, strict_keys: bool = False) -> DataFrame:
-    items, orders, products, translation = (
-        t.read_table(spark, folder, name)
-        for name in (t.ORDER_ITEMS, t.ORDER_HEADERS, t.PRODUCTS, t.CATEGORY_TRANSLATION)
-    )
-    return star.fact_order_items(items, orders, products, translation, strict_keys=strict_keys)
+    names = (t.ORDER_ITEMS, t.ORDER_HEADERS, t.PRODUCTS, t.CATEGORY_TRANSLATION)
+    tables = run.load_parquet_exports(spark, folder, names)
+    t.require_tables(tables, names[:3])
+    return star.fact_order_items(*(tables.get(name) for name in names), strict_keys=strict_keys)
+
+
+def _published(df: DataFrame, name: str, source: DataFrame | None = None) -> DataFrame:
+    """``df`` written as warehouse table ``name``, as the table has it.
+
+    With an empty ``source`` (``df`` itself by default) an older table stays.
+    """
+    if (df if source is None else source).isEmpty():
+        return df
+    replace_table(df, name)
+    return df.sparkSession.read.table(name)
+
+
+def _published_metric(df: DataFrame, name: str) -> DataFrame:
+    """A metric written as warehouse table and CSV file, in its order."""
+    written = _published(cut_lineage(df), name).orderBy(*transform.metric_order(name))
+    publish.write_metric_csvs(df.sparkSession, {name: written}, default_output_dir(df.sparkSession, "metric_exports"))
+    return written
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The item-level fact table (NULL keys match NULL keys)."""
-    return _fact(spark, folder)
+    """The item-level fact table (NULL keys match NULL keys), published in the warehouse."""
+    return _published(_fact(spark, folder), "fact_order_items", t.read_table(spark, folder, t.ORDER_ITEMS))
 
 
 def fact_order_items_strict_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +63,7 @@ def join_items_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per purchase month over the fact."""
-    return metrics.monthly_revenue(_fact(spark, folder))
+    return _published_metric(metrics.monthly_revenue(_fact(spark, folder)), "monthly_revenue")
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,17 +73,17 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Ten categories with the largest revenue."""
-    return metrics.top_categories(_fact(spark, folder))
+    return _published_metric(metrics.top_categories(_fact(spark, folder)), "top_categories")
 
 
 def delivery_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delivery days per purchase month from the order export."""
-    return metrics.delivery_metrics(t.read_table(spark, folder, t.ORDER_HEADERS))
+    return _published_metric(metrics.delivery_metrics(t.read_table(spark, folder, t.ORDER_HEADERS)), "delivery_metrics")
 
 
 def reviews_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Mean review score per creation month."""
-    return metrics.reviews_monthly(t.read_table(spark, folder, t.ORDER_REVIEWS))
+    return _published_metric(metrics.reviews_monthly(t.read_table(spark, folder, t.ORDER_REVIEWS)), "reviews_monthly")
 
 
 def order_delivery_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +117,8 @@ def translation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with every point of their zip prefix."""
-    return star.dim_customers(t.read_table(spark, folder, t.CUSTOMERS), t.read_table(spark, folder, t.GEOLOCATION))
+    customers = t.read_table(spark, folder, t.CUSTOMERS)
+    return _published(star.dim_customers(customers, t.read_table(spark, folder, t.GEOLOCATION)), "dim_customers", customers)
 
 
 def dim_customers_single_point(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +137,12 @@ def dim_customers_distinct_points(spark: SparkSession, folder: str) -> DataFrame
 
 def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The seller export unchanged."""
-    return star.dim_sellers(t.read_table(spark, folder, t.SELLERS))
+    return _published(star.dim_sellers(t.read_table(spark, folder, t.SELLERS)), "dim_sellers")
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product export unchanged."""
-    return star.dim_products(t.read_table(spark, folder, t.PRODUCTS))
+    return _published(star.dim_products(t.read_table(spark, folder, t.PRODUCTS)), "dim_products")
 
 
 def customer_geo_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +178,8 @@ def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return t.read_tables(spark, folder, t.ALL_TABLES)
+    """The exports that the folder has; a job that needs an absent one says so itself."""
+    return run.load_parquet_exports(spark, folder)
 
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:

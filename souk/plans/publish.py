@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from souk.operators.quality import reconcile
 from souk.plans.transform import METRIC_NAMES, metric_order
 from souk.sources.csv import write_csv_export
+from souk.sources.warehouse import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -57,16 +58,14 @@ def write_metric_csvs(
         if name not in results:
             continue
         df = results[name]
-        n_rows = df.count()
-        written = False
-        if n_rows > 0:
-            try:
+        try:
+            n_rows = df.count()
+            if n_rows > 0:
                 write_csv_export(df, os.path.join(output_dir, f"{name}.csv"), sort_by=metric_order(name))
-                written = True
-            except Exception as error:  # every metric is tried before failing
-                log.error("could not write %s: %s", name, error)
-                failures[name] = error
-        report.append((name, n_rows, written))
+            report.append((name, n_rows, n_rows > 0))
+        except Exception as error:  # every metric is tried before failing
+            log.error("could not write %s: %s", name, error)
+            failures[name] = error
     if failures:
         raise PublishError(failures)
     return spark.createDataFrame(report, "table_name string, n_rows bigint, written boolean")
@@ -87,11 +86,11 @@ def publish_tables(
     report, failures = [], {}
     for name, df in results.items():
         target = table_name_for(name)
-        if df.isEmpty():
-            report.append((target, 0, SKIPPED))
-            continue
         try:
-            df.write.mode("overwrite").format("parquet").saveAsTable(qualified(target, database))
+            if df.isEmpty():
+                report.append((target, 0, SKIPPED))
+                continue
+            replace_table(df, qualified(target, database))
             # Counted from the written table, so the result is not computed twice.
             report.append((target, spark.read.table(qualified(target, database)).count(), PUBLISHED))
         except Exception as error:  # every table is tried before failing
@@ -114,7 +113,9 @@ def reconcile_tables(
     parts = []
     for name, df in results.items():
         target = table_name_for(name)
-        written = spark.read.table(qualified(target, database))
+        # A result that was always empty has no table; it then counts as one without rows.
+        exists = spark.catalog.tableExists(qualified(target, database))
+        written = spark.read.table(qualified(target, database)) if exists else df.limit(0)
         parts.append(reconcile(df, written).select(F.lit(target).alias("table_name"), "*"))
     report = parts[0]
     for part in parts[1:]:
@@ -134,5 +135,5 @@ def write_quarantine(spark: SparkSession, rejects: DataFrame, name: str, databas
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     target = qualified(QUARANTINE_PREFIX + table_name_for(name), database)
-    rejects.write.mode("overwrite").format("parquet").saveAsTable(target)
+    replace_table(rejects, target)
     return spark.read.table(target)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +26,17 @@ from souk.plans import publish
 from souk.plans.transform import FACT_ORDER_ITEMS, METRIC_NAMES, build_results
 from souk.session import build_session, cut_lineage
 from souk.sources.extract import extract_sources
+from souk.sources.warehouse import replace_table
 
 log = logging.getLogger(__name__)
 
 PROFILE_FOLDER = "profile_dataset"
 
 
-def load_parquet_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def load_parquet_exports(spark: SparkSession, folder: str, names: Iterable[str] = t.ALL_TABLES) -> dict[str, DataFrame]:
     """The exports of a folder of ``<table>.parquet`` files; absent files are skipped."""
     tables = {}
-    for name in t.ALL_TABLES:
+    for name in names:
         path = os.path.join(folder, f"{name}.parquet")
         try:
             tables[name] = spark.read.parquet(path)
@@ -70,10 +71,10 @@ def etl_run(
     def publish_fact(fact: DataFrame) -> DataFrame:
         # The published table is the one copy the metrics read; if it cannot
         # be written, a checkpoint serves them and the failure is raised later.
-        if fact.isEmpty():
+        if tables[t.ORDER_ITEMS].isEmpty():
             return cut_lineage(fact)
         try:
-            fact.write.mode("overwrite").format("parquet").saveAsTable(fact_target)
+            replace_table(fact, fact_target)
         except Exception as error:  # every write is tried before failing
             log.error("could not publish %s: %s", fact_target, error)
             failures[FACT_ORDER_ITEMS] = error

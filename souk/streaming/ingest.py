@@ -42,7 +42,7 @@ def _landed(field: T.StructField):
     return text.try_cast(field.dataType).alias(field.name)
 
 
-def item_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = ITEM_FILE_SCHEMA, files_per_batch: int = 1) -> DataFrame:
+def item_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = ITEM_FILE_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
     """New CSV files of ``landing_dir`` as a typed stream.
 
     Fields are read as text under the declared column names, missing-value
@@ -53,7 +53,7 @@ def item_file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType
     raw = (
         spark.readStream.schema(as_text)
         .options(**options)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         .csv(landing_dir)
     )
     return raw.select([_landed(f) for f in schema.fields])

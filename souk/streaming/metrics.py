@@ -8,11 +8,9 @@ where it stopped without losing or doubling records.
 * Orders and reviews need no join: a running aggregate in Spark's state
   store (one small row per month) is kept, and after every micro-batch the
   complete aggregate replaces the result table.
-* Items must be joined with the large, fixed orders table. Each micro-batch
-  looks up only the orders its items name (a broadcast of the batch's order
-  ids, proven small by a bounded count), so the orders table is never
-  shuffled per batch; the batch's partial sums are kept under its batch id
-  and the result table is re-totalled from them.
+* Items must be joined with the large, fixed orders table once for each
+  micro-batch. The batch's partial sums are kept under its batch id and the
+  result table is re-totalled from them.
 """
 
 from __future__ import annotations
@@ -27,16 +25,15 @@ from pyspark.sql.streaming import StreamingQuery
 from souk.functions.dates import elapsed_days, month_bucket
 from souk.operators import star
 from souk.operators.cleaning import parse_date_columns
-from souk.operators.joins import DEFAULT_BROADCAST_ROW_LIMIT, has_at_most
 from souk.operators.metrics import DELIVERED_TS, PURCHASE_TS, REVIEW_CREATED, REVIEW_SCORE
 from souk.session import checkpoint_dir
+from souk.sources.warehouse import replace_table
 
-DEFAULT_FILES_PER_BATCH = 1
 
-
-def stream_table(spark: SparkSession, source_dir: str, schema, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """A Parquet folder as a stream, a bounded number of new files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def stream_table(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet folder as a stream; ``files_per_batch`` limits the new files of a micro-batch, if given."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(source_dir)
 
 
 def checkpoint_location(spark: SparkSession, name: str) -> str:
@@ -47,30 +44,15 @@ def checkpoint_location(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "streams", name)
 
 
-def _needed_orders(orders: DataFrame, batch: DataFrame, key_row_limit: int) -> DataFrame:
-    """The order rows that can match the batch's items.
-
-    The batch's distinct order ids are broadcast when a bounded count proves
-    them few, so the large static orders table is filtered where it is read
-    instead of being shuffled for every micro-batch.
-    """
-    keys = batch.select(F.col(star.ORDER_KEY).alias("__batch_order_id")).distinct()
-    if not has_at_most(keys, key_row_limit):
-        return orders
-    condition = orders[star.ORDER_KEY].eqNullSafe(keys["__batch_order_id"])
-    return orders.join(F.broadcast(keys), condition, "left_semi")
-
-
 def revenue_partials(
     batch: DataFrame,
     orders: DataFrame,
     products: DataFrame,
     translation: DataFrame | None,
     by: str,
-    key_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Revenue of one batch of items, per purchase month (``by='month'``) or category (``by='category'``)."""
-    fact = star.fact_order_items(batch, _needed_orders(orders, batch, key_row_limit), products, translation)
+    fact = star.fact_order_items(batch, orders, products, translation)
     if by == "month":
         return (
             fact.where(F.col(PURCHASE_TS).isNotNull())
@@ -95,7 +77,6 @@ def start_revenue_stream(
     partials_dir: str | None = None,
     reshape: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
-    key_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
 ) -> StreamingQuery:
     """Keep ``result_table`` equal to the revenue of every item that has arrived.
 
@@ -113,7 +94,7 @@ def start_revenue_stream(
     key = "year_month" if by == "month" else "product_category"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partial = revenue_partials(batch, orders, products, translation, by, key_row_limit).withColumn(
+        partial = revenue_partials(batch, orders, products, translation, by).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
         (
@@ -130,7 +111,7 @@ def start_revenue_stream(
             .agg(F.sum("revenue").cast("double").alias("revenue"))
         )
         result = reshape(totals) if reshape else totals
-        result.write.mode("overwrite").format("parquet").saveAsTable(result_table)
+        replace_table(result, result_table)
 
     writer = items.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if available_now:
@@ -174,7 +155,7 @@ def replace_table_each_batch(table: str, reshape: Callable[[DataFrame], DataFram
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = reshape(batch) if reshape else batch
-        result.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(result, table)
 
     return write
 

@@ -68,8 +68,8 @@ def test_text_missing_is_only_null(spark):
     assert (n.column_name, n.n_null) == ("s", 1)
 
 
-@pytest.mark.parametrize("seed,max_group_values", [(0, 1_000_000), (1, 10), (2, 1)])
-def test_exact_percentiles_match_numpy_on_many_groups(spark, seed, max_group_values):
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_exact_percentiles_match_numpy_on_many_groups(spark, seed):
     rng = np.random.default_rng(seed)
     rows = []
     for group in range(5):
@@ -78,7 +78,7 @@ def test_exact_percentiles_match_numpy_on_many_groups(spark, seed, max_group_val
         rows += [(f"g{group}", float(v)) for v in values]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = (0.0, 0.25, 0.5, 0.75, 1.0)
-    result = exact_percentiles(df, ["g"], "v", probs, partitions=7, max_group_values=max_group_values)
+    result = exact_percentiles(df, ["g"], "v", probs, partitions=7)
     got = {(r.g, r.prob): r.percentile for r in result.collect()}
     for group in {g for g, _ in rows}:
         values = np.array([v for g, v in rows if g == group])
