@@ -9,9 +9,10 @@ out in ascending month order; the top-k report is a bounded
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.functions.amounts import coerce_amount
 from souk.functions.dates import elapsed_days, month_bucket
 from souk.operators.cleaning import drop_null_rows, keep_valid_durations, parse_date_columns
 from souk.tables import ROW_NUMBER_COLUMN
@@ -135,3 +136,41 @@ def fact_quality_counts(fact: DataFrame) -> DataFrame:
             F.col("product_category_name").isNotNull() & F.col("product_category_name_english").isNull()
         ).cast("bigint").alias("n_untranslated"),
     )
+
+
+def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Number and value of payments per purchase month and payment type.
+
+    Columns: year_month, payment_type, n_payments, payment_value. A payment's
+    month is that of the earliest purchase time among its order's records, so
+    an order that was exported twice doesn't double its payments. Payments
+    without a type or a dated order are left out; a missing amount counts as 0.
+    """
+    purchased = (
+        parse_date_columns(orders.select("order_id", PURCHASE_TS))
+        .groupBy("order_id")
+        .agg(month_bucket(F.min(PURCHASE_TS)).alias("year_month"))
+        .where(F.col("year_month").isNotNull())
+    )
+    return (
+        payments.where(F.col("payment_type").isNotNull())
+        .join(purchased, "order_id")
+        .groupBy("year_month", "payment_type")
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum(coerce_amount(F.col("payment_value"))).alias("payment_value"))
+        .orderBy("year_month", "payment_type")
+    )
+
+
+def seller_revenue_ranking(fact: DataFrame) -> DataFrame:
+    """Sellers by revenue, with their share of it and their number of fact rows.
+
+    Columns: revenue_rank, seller_id, n_rows, revenue, revenue_share. Revenues
+    that are equal in cents share a rank. The ranking itself is one task over
+    one row per seller.
+    """
+    sellers = fact.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total_price").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy())
+    rank = F.rank().over(Window.orderBy(F.desc(F.round("revenue", 2))))
+    return sellers.select(
+        rank.cast("long").alias("revenue_rank"), "seller_id", "n_rows", "revenue", F.when(total != 0, F.col("revenue") / total).alias("revenue_share")
+    ).orderBy("revenue_rank", "seller_id")

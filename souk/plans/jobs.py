@@ -327,3 +327,13 @@ def join_category_translation(spark: SparkSession, folder: str) -> DataFrame:
 def coerce_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw items with amounts as doubles (NULL or NaN as 0) and their line totals."""
     return star.coerce_amounts(t.read_table(spark, folder, t.ORDER_ITEMS))
+
+
+def payment_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and value of payments per purchase month and payment type."""
+    return metrics.payment_mix_monthly(t.read_table(spark, folder, t.ORDER_PAYMENTS), t.read_table(spark, folder, t.ORDER_HEADERS))
+
+
+def seller_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers by revenue over the fact, to see hot sellers before joining or grouping on them."""
+    return metrics.seller_revenue_ranking(_fact(spark, folder))
