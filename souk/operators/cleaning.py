@@ -23,27 +23,28 @@ def date_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if is_date_column(c)]
 
 
-def _parsed(column: str, data_type: T.DataType) -> Column:
+def _parsed(column: str, data_type: T.DataType, layout: str | None) -> Column:
     col = F.col(column)
     if isinstance(data_type, T.TimestampNTZType):
         return col
     if isinstance(data_type, (T.TimestampType, T.DateType)):
         return col.cast("timestamp_ntz")
     if isinstance(data_type, T.StringType):
-        return parse_timestamp(col)
+        return parse_timestamp(col, layout)
     # Numbers are left alone: they are not dates in any layout the exports use.
     return col
 
 
-def parse_date_columns(df: DataFrame) -> DataFrame:
+def parse_date_columns(df: DataFrame, layout: str | None = None) -> DataFrame:
     """Parse every date or timestamp column of ``df`` into ``timestamp_ntz``.
 
     Text that does not parse becomes NULL; other columns are unchanged.
+    ``layout`` is the pattern of the texts where they aren't ISO dates.
     """
     names = date_columns(df)
     if not names:
         return df
-    return df.withColumns({c: _parsed(c, df.schema[c].dataType) for c in names})
+    return df.withColumns({c: _parsed(c, df.schema[c].dataType, layout) for c in names})
 
 
 def date_parse_rejects(tables: Mapping[str, DataFrame]) -> DataFrame:

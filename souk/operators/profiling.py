@@ -20,6 +20,7 @@ Empty tables are skipped.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -186,9 +187,17 @@ def profile_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_type_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Columns of each stored type per non-empty table: table_name, data_type, n_cols."""
-    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
-    return summary.groupBy("table_name", "data_type").agg(F.count(F.lit(1)).cast("int").alias("n_cols"))
+    """Columns of each stored type per non-empty table: table_name, data_type, n_cols.
+
+    The types come from the schemas; of the rows, only whether there is one is asked.
+    """
+    parts = []
+    for name, df in tables.items():
+        counts = Counter(type_name(f.dataType) for f in df.schema.fields)
+        if counts:
+            cells = ", ".join(f"named_struct('data_type', {_text_literal(kind)}, 'n_cols', {n})" for kind, n in counts.items())
+            parts.append(df.limit(1).selectExpr(f"{_text_literal(name)} AS table_name", f"inline(array({cells}))"))
+    return _union_all(parts)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -225,7 +234,8 @@ class _Profiler:
         self.all_numeric = _by_table(numeric)
 
     def percentiles(self, columns: Mapping[str, Sequence[str]], probs) -> DataFrame:
-        return percentile_table(numeric_cells(self.tables, columns), KEYS, "num", probs, exact=self.exact)
+        """One row per column, written once, so that counts and results use the same values."""
+        return cut_lineage(percentile_table(numeric_cells(self.tables, columns), KEYS, "num", probs, exact=self.exact))
 
     def outliers(self, percentiles: DataFrame | None = None) -> DataFrame:
         """q1, q3, iqr, n_outliers and outlier_pct of numeric columns with gaps."""
@@ -280,9 +290,15 @@ def _by_table(pairs) -> dict[str, list[str]]:
     return grouped
 
 
+def _numeric_only(tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The numeric columns of the tables that have any; all tables as they are if none has."""
+    fields = {name: [_ident(f.name) for f in _numeric_fields(df)] for name, df in tables.items()}
+    return {name: tables[name].select(*columns) for name, columns in fields.items() if columns} or tables
+
+
 def profile_quartiles(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """q1, q3 and iqr of every numeric column with a gap; NULL without any value."""
-    return _Profiler(tables, exact).outliers().select(*KEYS, "q1", "q3", "iqr")
+    return _Profiler(_numeric_only(tables), exact).outliers().select(*KEYS, "q1", "q3", "iqr")
 
 
 def profile_outliers(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
@@ -290,7 +306,7 @@ def profile_outliers(tables: Mapping[str, DataFrame], exact: bool = True) -> Dat
 
     The approximate variant also returns the q1 and q3 its counts used.
     """
-    rows = _Profiler(tables, exact).outliers()
+    rows = _Profiler(_numeric_only(tables), exact).outliers()
     if exact:
         return rows.select(*KEYS, "n_outliers", "outlier_pct")
     return rows.select(*KEYS, "q1", "q3", "n_outliers", "outlier_pct")
@@ -318,6 +334,7 @@ def imputation_advice(tables: Mapping[str, DataFrame], exact: bool = True) -> Da
 
 def describe_numeric(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
     """count, mean, std, min, p25, p50, p75 and max of every numeric column."""
+    tables = _numeric_only(tables)
     summary = column_summary(tables)
     numeric = summary.where("numeric")
     columns = _by_table({(t, f.name) for t, df in tables.items() for f in _numeric_fields(df)})
@@ -341,29 +358,21 @@ def _most_frequent(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def describe_categorical(tables: Mapping[str, DataFrame], exact_unique: bool = True) -> DataFrame:
+def describe_categorical(tables: Mapping[str, DataFrame]) -> DataFrame:
     """count, n_unique, top and freq of every text column.
 
     ``top`` is the most frequent value, ties going to the smallest value in
-    code-point order. With ``exact_unique=False`` the distinct count comes
-    from a HyperLogLog sketch per column, capped by the count.
+    code-point order.
     """
     spark = next(iter(tables.values())).sparkSession
     # Text columns of the non-empty tables, from the schemas: one row per column.
     names = [(name, f.name) for name, df in tables.items() if not df.isEmpty() for f in _text_fields(df)]
     text_columns = spark.createDataFrame(names, "table_name string, column_name string")
-    result = text_columns.join(_most_frequent(value_frequencies(tables)), KEYS, "left")
-    count = F.coalesce(F.col("count"), F.lit(0).cast("bigint"))
-    if exact_unique:
-        n_unique = F.coalesce(F.col("n_unique"), F.lit(0).cast("bigint"))
-    else:
-        sketches = text_cells(tables).groupBy(*KEYS).agg(F.approx_count_distinct("text", 0.02).alias("approx_unique"))
-        result = result.join(sketches, KEYS, "left")
-        n_unique = F.least(F.coalesce(F.col("approx_unique"), F.lit(0).cast("bigint")), count)
-    return result.select(
+    counted = text_columns.join(_most_frequent(value_frequencies(tables)), KEYS, "left")
+    return counted.select(
         *KEYS,
-        count.cast("bigint").alias("count"),
-        n_unique.alias("n_unique"),
+        F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"),
+        F.coalesce(F.col("n_unique"), F.lit(0).cast("bigint")).alias("n_unique"),
         F.col("best.value").alias("top"),
         (-F.col("best.neg_freq")).alias("freq"),
     )

@@ -253,8 +253,8 @@ def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_describe_categorical(spark: SparkSession, folder: str) -> DataFrame:
-    """Text statistics with an approximate distinct count."""
-    return profiling.describe_categorical(_all_tables(spark, folder), exact_unique=False)
+    """Text statistics; the frequencies needed for the top value already give the distinct count, so no sketch is made."""
+    return profiling.describe_categorical(_all_tables(spark, folder))
 
 
 def approx_imputation_advice(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,7 @@ def write_metric_csvs(
         try:
             n_rows = df.count()
             if n_rows > 0:
-                write_csv_export(df, os.path.join(output_dir, f"{name}.csv"), sort_by=metric_order(name))
+                write_csv_export(df, os.path.join(output_dir, f"{name}.csv"), single_file=True, sort_by=metric_order(name))
             report.append((name, n_rows, n_rows > 0))
         except Exception as error:  # every metric is tried before failing
             log.error("could not write %s: %s", name, error)

@@ -2,7 +2,7 @@
 
 Run it from the command line::
 
-    python -m souk.plans.run --data-dir exports/ --out outputs/ [--database mart] [--format csv|parquet]
+    python -m souk.plans.run --data-dir exports/ --out outputs/ [--database mart] [--format csv|parquet] [--date-layout dd/MM/yyyy]
 
 ``--data-dir`` holds the nine exports (``customers.csv``, ``orders.csv``,
 ``translation.csv``, ... or ``<table>.parquet`` files); metric CSV files and
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from souk import tables as t
 from souk.operators import profiling
+from souk.operators.cleaning import parse_date_columns
 from souk.plans import publish
 from souk.plans.transform import FACT_ORDER_ITEMS, METRIC_NAMES, build_results
 from souk.session import build_session, cut_lineage
@@ -113,6 +114,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for metric CSV files and the profile")
     parser.add_argument("--database", default=None, help="warehouse database for the results")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv", help="format of the exports")
+    parser.add_argument("--date-layout", default=None, help="pattern of the dates, such as dd/MM/yyyy, if they aren't ISO dates")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)-8s %(message)s")
     spark = build_session("souk-etl")
@@ -121,6 +123,8 @@ def main(argv: list[str] | None = None) -> None:
         manifest.show(truncate=False)
     else:
         tables = load_parquet_exports(spark, args.data_dir)
+    if args.date_layout:
+        tables = {name: parse_date_columns(df, args.date_layout) for name, df in tables.items()}
     report = etl_run(spark, tables, args.out, args.database)
     report.orderBy(F.col("table_name")).show(truncate=False)
 

@@ -6,7 +6,8 @@ quotes. Each file is read in three Spark steps:
 
 1. **Encoding.** ``spark.read.text`` keeps the raw bytes of each line, so
    ``is_valid_utf8`` sees invalid sequences; a file with any invalid byte
-   is decoded whole as ISO-8859-1 (Latin-1), never line by line.
+   is decoded whole as ISO-8859-1 (Latin-1), never line by line. The files
+   of a folder are judged one by one.
 2. **Parsing.** Every field is read as text in multi-line mode (a quoted
    record may span lines; such a file is one split), then fields equal to
    a missing-value token become NULL.
@@ -20,6 +21,8 @@ quotes. Each file is read in three Spark steps:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +95,28 @@ def detect_encoding(spark: SparkSession, path: str) -> str:
     return LATIN1 if verdicts and verdicts["latin1"] else UTF8
 
 
-def read_raw_text(spark: SparkSession, path: str, encoding: str = UTF8, columns: Sequence[str] | None = None) -> DataFrame:
+def _paths_by_encoding(spark: SparkSession, path: str) -> dict[str, str | list[str]]:
+    """What to read with each encoding: ``path`` itself, or lists of files where they differ.
+
+    The driver holds the names of the files, as it does for any Spark read.
+    """
+    files = file_encodings(spark, path).groupBy("encoding").agg(F.collect_list("file_path").alias("paths"))
+    found = {r["encoding"]: r["paths"] for r in files.collect()}
+    if len(found) < 2:
+        return {encoding: path for encoding in found or [UTF8]}
+    # File names come URL-encoded.
+    return {encoding: [unquote(p) for p in paths] for encoding, paths in found.items()}
+
+
+def _read_detected(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """:func:`read_raw_text` with the encoding that each file has."""
+    parts = [read_raw_text(spark, files, encoding, columns) for encoding, files in _paths_by_encoding(spark, path).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_raw_text(
+    spark: SparkSession, path: str | list[str], encoding: str = UTF8, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Every field as text, with missing-value tokens turned into NULL."""
     reader = spark.read.options(**READ_OPTIONS).option("encoding", encoding)
     if columns is not None:
@@ -157,15 +181,17 @@ def read_csv_export(
 ) -> DataFrame:
     """Read one CSV export (a file, or a folder of files) into a typed table.
 
-    ``encoding`` defaults to detection; ``schema`` (names and types)
+    ``encoding`` defaults to detection for each file; ``schema`` (names and types)
     defaults to inference over the whole file.
     """
-    chosen = encoding or detect_encoding(spark, path)
+    def read(columns: Sequence[str] | None = None) -> DataFrame:
+        return read_raw_text(spark, path, encoding, columns) if encoding else _read_detected(spark, path, columns)
+
     if schema is None:
-        raw = read_raw_text(spark, path, chosen)
+        raw = read()
         return apply_types(raw, inferred_types(raw))
     struct = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
-    raw = read_raw_text(spark, path, chosen, [f.name for f in struct.fields])
+    raw = read([f.name for f in struct.fields])
     return raw.select([typed_column(f.name, f.dataType.simpleString()) for f in struct.fields])
 
 
@@ -176,7 +202,7 @@ def infer_csv_types(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """
     rows = []
     for table_name, path in paths.items():
-        raw = read_raw_text(spark, path, detect_encoding(spark, path))
+        raw = _read_detected(spark, path)
         types = inferred_types(raw)
         rows += [(table_name, i, c, types[c]) for i, c in enumerate(raw.columns)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
@@ -186,7 +212,7 @@ def write_csv_export(
     df: DataFrame,
     path: str,
     encoding: str = UTF8,
-    single_file: bool = True,
+    single_file: bool = False,
     sort_by: Sequence[Column | str] = (),
 ) -> None:
     """Write ``df`` as CSV with a header, doubled quotes and white space kept.

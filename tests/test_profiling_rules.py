@@ -92,3 +92,18 @@ def test_approx_percentiles_stay_within_rank_bound(spark):
     got = {r.prob: r.percentile for r in approx_percentiles(df, ["g"], "v", (0.25, 0.75)).collect()}
     for p, value in got.items():
         assert abs(value - p * (len(values) - 1)) <= 0.01 * len(values)
+
+
+def test_shape_and_type_counts(spark):
+    tables = {
+        "a": spark.createDataFrame([(1, 2, "x"), (3, None, "y")], "i bigint, j bigint, s string"),
+        "none": spark.createDataFrame([], "i bigint"),
+    }
+    assert [tuple(r) for r in profiling.profile_shape(tables).collect()] == [("a", 2, 3)]
+    counts = profiling.profile_type_counts(tables)
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", "bigint", 2), ("a", "string", 1)]
+
+
+def test_type_counts_read_no_column(spark, medium_dir):
+    plan = profiling.profile_type_counts({"orders": spark.read.parquet(f"{medium_dir}/order_headers.parquet")})
+    assert "ReadSchema: struct<>" in plan._jdf.queryExecution().toString()

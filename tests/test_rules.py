@@ -31,6 +31,19 @@ def test_dates_parse_row_by_row(spark):
     ]
 
 
+def test_dates_of_a_stated_layout(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 8 March 2020 does not exist on New York clocks.
+        texts = [("02/03/2020 00:00",), ("08/03/2020 02:30",), ("2020-03-02 00:00",), ("31/02/2020 00:00",), (None,)]
+        df = cleaning.parse_date_columns(spark.createDataFrame(texts, "order_date string"), "dd/MM/yyyy HH:mm")
+        assert df.dtypes == [("order_date", "timestamp_ntz")]
+        assert [r[0] for r in df.collect()] == [dt.datetime(2020, 3, 2), dt.datetime(2020, 3, 8, 2, 30), None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_only_date_named_text_columns_are_parsed(spark):
     df = spark.createDataFrame([("2020-01-01 00:00:00", "2020-01-01", "2020-01-01 00:00:00")], "Ship_DATE string, updated_by string, approved_at string")
     typed = cleaning.parse_date_columns(df)

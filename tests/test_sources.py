@@ -42,6 +42,13 @@ def test_latin1_file_is_decoded_whole(spark, folder):
     assert [tuple(r) for r in csv.read_csv_export(spark, utf8).collect()] == [tuple(r) for r in csv.read_csv_export(spark, path).collect()]
 
 
+def test_each_file_of_a_folder_has_its_own_encoding(spark, folder):
+    _write(folder, "part 1.csv", "id,city\n1,são\n", "latin-1")
+    _write(folder, "part 2.csv", "id,city\n2,são\n")
+    for df in (csv.read_csv_export(spark, folder), csv.read_csv_export(spark, folder, schema="id bigint, city string")):
+        assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, "são"), (2, "são")]
+
+
 def test_type_inference_over_the_whole_file(spark, folder):
     text = "a,b,c,d,e,f\n1,1.5,True,x,,99999999999999999999\n2,2,False,3,NA,1\n-3,1e3,TRUE,y,,2\n"
     types = csv.inferred_types(csv.read_raw_text(spark, _write(folder, "t.csv", text)))
