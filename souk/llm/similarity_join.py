@@ -76,7 +76,12 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _with_partners(profiles: DataFrame, percent: int) -> DataFrame:
-    """``(node, doc_id)`` of the sets that may be similar to another one."""
+    """``(node, doc_id)`` of the sets that may be similar to another one.
+
+    A smaller partner's prefix can be shorter, and the shingles past its end
+    seem to stand alone; ``unseen`` makes up for them.
+    """
+    unseen = F.floor(F.col("n") / 20) - F.floor(F.ceil(F.col("n") * percent / F.lit(100)) / 20)
     named = profiles.where("node is not null")
     alone = (
         named.select("node", F.explode("prefix").alias("shingle"))
@@ -90,7 +95,7 @@ def _with_partners(profiles: DataFrame, percent: int) -> DataFrame:
         named.groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
         .join(alone, "node", "left")
-        .where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
+        .where((F.coalesce("alone", F.lit(0)) - unseen) * 100 <= F.col("n") * (100 - percent))
         .where("doc_id is not null")
         .select("node", "doc_id")
     )
@@ -156,11 +161,26 @@ def _possible(a: str, b: str, percent: int) -> Column:
 
 
 def _remaining_pairs(ranked: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share as many prefix shingles as the less demanding side needs."""
+    """Pairs of different groups that share as many prefix shingles as the less demanding side needs.
+
+    A node whose partner needs ``m`` of its shingles has at least ``m`` that a
+    node of another group has too and that some node with a need of at most
+    ``m`` has. Nodes without any such ``m`` are left out.
+    """
     placed = ranked.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component", "shingles")
     postings = placed.select("node", "group", "need", F.explode("prefix").alias("shingle"))
-    across = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    open_nodes = postings.join(across, "shingle").groupBy("node", "need").agg(F.collect_set("shingle").alias("open")).where(F.size("open") >= F.col("need"))
+    across = (
+        postings.groupBy("shingle")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("need").alias("least"))
+        .where("low < high")
+        .select("shingle", "least")
+    )
+    open_nodes = (
+        postings.join(across, "shingle")
+        .groupBy("node")
+        .agg(F.collect_set("shingle").alias("open"), F.sort_array(F.collect_list("least")).alias("needs"))
+        .where(F.exists(F.transform("needs", lambda need, i: need <= i + 1), lambda enough: enough))
+    )
     rows = written(placed.join(open_nodes.select("node", "open"), "node").withColumn("shingle", F.explode("open")).drop("open"), "postings")
     x, y = rows.alias("x"), rows.alias("y")
     common = F.array_intersect("x.prefix", "y.prefix")

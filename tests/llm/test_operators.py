@@ -58,14 +58,24 @@ def shingles(text: str | None, width: int) -> frozenset:
     return frozenset(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))) if words else frozenset()
 
 
+def with_shared_footers() -> list[str]:
+    """Texts of 85 shingles of four words, each with a copy at exactly 85% and one just below that has a footer found elsewhere."""
+    texts = []
+    for i in range(8):
+        words = prose(600 + i, 88).split()
+        below = words + prose(620 + i, 16).split()
+        texts += [words, words + prose(640 + i, 15).split(), below, below[-19:]]
+    return [" ".join(t) for t in texts]
+
+
 def test_similarity_join_equals_brute_force(spark, docs):
+    docs = docs.unionByName(spark.createDataFrame(list(enumerate(with_shared_footers(), 100)), "doc_id long, text string"), allowMissingColumns=True)
     rows = [(r.doc_id, shingles(r.text, 4)) for r in docs.collect() if r.doc_id is not None]
     label = {i: i for i, _ in rows}
+    links = [(i, j) for i, a in rows for j, b in rows if a and b and 100 * len(a & b) >= 85 * len(a | b)]
     for _ in rows:
-        for i, a in rows:
-            for j, b in rows:
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
-                    label[i] = label[j] = min(label[i], label[j])
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
     got = link_similar(docs, 4, 85).collect()
     assert len(got) == docs.count()
     for r in got:
