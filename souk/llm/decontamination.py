@@ -1,76 +1,61 @@
 """Finds passages of benchmark items in documents.
 
-Items and item-sized windows of documents get a 64-bit SimHash of their word
-shingles. Fingerprints are looked up by four blocks of 16 bits: two that
-differ in at most 15 bits differ in at most 3 within some block, so trying
-every change of up to 3 bits in an item's blocks finds all of them. The pairs
-found are then compared by their shingles, each weighted by how often it
-occurs.
-
-A window that is similar enough to an item shares shingles with it at close
-to all positions, at least one of which is a multiple of the stride. So
-windows are only cut where a document has a shingle of an item at such a
-position; this skips no window that could pass.
+An item is held against every window of a document that is as long as the
+item. Their similarity compares five-word shingles, each weighted by how often
+it occurs, wherever in the window it stands.
+
+A window that is similar enough shares most of its shingles with the item, so
+it has one of them at a multiple of the stride. Documents and items that meet
+there are compared in full. A shingle counts for a range of window starts, so
+the best window is where most ranges overlap; no window has to be cut.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.scratch import only_ids, written
 from souk.llm.text import ascii_lower, shingle_hashes, words
 
 WIDTH = 5
-BITS = 64
-BLOCK = 16
-BLOCK_ERRORS = 3
-RADIUS = (BITS // BLOCK) * (BLOCK_ERRORS + 1) - 1
 
-CHANGES = [sum(1 << bit for bit in bits) for n in range(BLOCK_ERRORS + 1) for bits in combinations(range(BLOCK), n)]
-"""Every change of at most three bits of a block."""
 
+def _stride(shortest: int, min_similarity: float) -> int:
+    """A step at which every similar window has a shingle of its item, for items of ``shortest`` shingles or more."""
+    unlike = (1 - min_similarity) / (1 + min_similarity)
+    return max(1, min(4, int(shortest * min_similarity), int(0.5 / unlike) if unlike > 0 else 4))
 
-def _simhash(df: DataFrame, *keys: str) -> DataFrame:
-    """A fingerprint for each key: each bit takes the majority of the shingles, repeats counted."""
-    hashed = df.select(*keys, F.explode("shingles").alias("h"))
-    votes = [F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(1)) * 2 - 1).alias(f"b{bit}") for bit in range(BITS)]
-    bits = [F.when(F.col(f"b{bit}") > 0, F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")) for bit in range(BITS)]
-    return hashed.groupBy(*keys).agg(*votes).select(*keys, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
 
+def _best_windows(found: DataFrame) -> DataFrame:
+    """``(doc, item, shared, start)`` of the first window that shares most.
 
-def _block_values(fingerprint: str) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, i * BLOCK).bitwiseAND(F.lit((1 << BLOCK) - 1)).alias("value"))
-            for i in range(BITS // BLOCK)
-        ]
+    ``found`` has a row ``(doc, item, at, in_item, n_item, n_doc)`` for each
+    shingle of an item in a document, ``at`` being its places in order. Of a
+    shingle that an item has ``k`` times, a window counts the first ``k``. So a
+    place counts from the start after the ``k``-th place before it.
+    """
+    last = F.greatest(F.lit(0), F.col("n_doc") - F.col("n_item"))
+    ranges = found.select("doc", "item", "n_item", "n_doc", "in_item", "at", F.posexplode("at").alias("i", "place")).select(
+        "doc",
+        "item",
+        F.greatest(F.lit(0), F.col("place") - F.col("n_item") + 1, F.get("at", F.col("i") - F.col("in_item")) + 1).alias("low"),
+        F.least("place", last).alias("high"),
     )
-
-
-def _near_fingerprints(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """All pairs of a window and an item whose fingerprints differ in at most ``RADIUS`` bits."""
-    probes = (
-        items.select("item", F.col("fingerprint").alias("item_print"), F.inline(_block_values("fingerprint")))
-        .withColumn("change", F.explode(F.lit(CHANGES)))
-        .select("item", "item_print", "block", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
+    steps = ranges.where("low <= high").select(
+        "doc", "item", F.inline(F.array(F.struct(F.col("low").alias("start"), F.lit(1).alias("step")), F.struct((F.col("high") + 1).alias("start"), F.lit(-1).alias("step"))))
     )
+    so_far = Window.partitionBy("doc", "item").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        windows.select("window", "fingerprint", F.inline(_block_values("fingerprint")))
-        .join(probes, ["block", "value"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("window", "item")
-        .distinct()
+        steps.groupBy("doc", "item", "start")
+        .agg(F.sum("step").alias("step"))
+        .select("doc", "item", "start", F.sum("step").over(so_far).alias("shared"))
+        .groupBy("doc", "item")
+        .agg(F.max(F.struct("shared", (-F.col("start")).alias("back"))).alias("best"))
+        .select("doc", "item", "best.shared", (-F.col("best.back")).alias("start"))
     )
 
 
-def _weights(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.select(key, F.explode("shingles").alias("h")).groupBy(key, "h").agg(F.count("*").alias(name))
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Rows ``(doc_id, item_id, start_word, similarity)``, one per document and item found in it.
 
@@ -82,63 +67,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
     either side gives an empty result. Other columns are ignored.
     """
     items = (
-        benchmark.select("item_id", words(ascii_lower(F.col("text"))).alias("words"))
-        .select("item_id", F.size("words").alias("n_words"), shingle_hashes(F.col("words"), WIDTH).alias("shingles"))
+        benchmark.select("item_id", shingle_hashes(words(ascii_lower(F.col("text"))), WIDTH).alias("shingles"))
         .where(F.size("shingles") > 0)
-        .withColumn("item", F.xxhash64("item_id", "shingles"))
+        .select(F.xxhash64("item_id", "shingles").alias("item"), "item_id", F.size("shingles").alias("n_item"), "shingles")
         .dropDuplicates(["item"])
     )
-    shortest = items.agg(F.min(F.size("shingles"))).first()[0] or 1
-    stride = min(4, shortest)
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    doc_words = words(ascii_lower(F.col("text")))
-
-    places = items.select("n_words", F.posexplode("shingles").alias("offset", "h")).distinct()
-    sampled = texts.select("doc_id", doc_words.alias("words")).select(
-        "doc_id", F.posexplode_outer(shingle_hashes(F.col("words"), WIDTH, stride)).alias("step", "h")
-    )
-    spots = (
-        only_ids(sampled, places, "h")
-        .join(places, "h")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct((F.col("step") * stride - F.col("offset")).alias("start"), "n_words")).alias("spots"))
-    )
-    spots = written(spots, "windows")
-    cut = (
-        only_ids(texts, spots, "doc_id")
-        .join(spots, "doc_id")
-        .select("doc_id", doc_words.alias("words"), "spots")
-        .select(
-            "doc_id",
-            F.explode_outer(
-                F.transform(
-                    "spots",
-                    lambda s: F.struct(
-                        F.greatest(F.lit(0), F.least(s["start"], F.size("words") - s["n_words"])).alias("start"),
-                        F.slice("words", F.greatest(F.lit(0), F.least(s["start"], F.size("words") - s["n_words"])) + 1, s["n_words"]).alias("words"),
-                    ),
-                )
-            ).alias("w"),
-        )
-    )
-    windows = written(
-        cut.select("doc_id", F.col("w.start").alias("start"), shingle_hashes(F.col("w.words"), WIDTH).alias("shingles"))
-        .withColumn("window", F.xxhash64("doc_id", "start", "shingles"))
-        .dropDuplicates(["window"]),
-        "windows",
-    )
-
-    near = _near_fingerprints(_simhash(windows, "window"), _simhash(items, "item"))
-    shared = (
-        near.join(_weights(windows, "window", "in_window"), "window")
-        .join(_weights(items, "item", "in_item"), ["item", "h"])
-        .groupBy("window", "item")
-        .agg(F.sum(F.least("in_window", "in_item")).alias("shared"))
+    stride = _stride(items.agg(F.min("n_item")).first()[0] or 1, min_similarity)
+    in_items = items.select("item", "n_item", F.explode("shingles").alias("h")).groupBy("item", "n_item", "h").agg(F.count("*").cast("int").alias("in_item"))
+    texts = docs.where(F.col("doc_id").isNotNull()).select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
+    with_words = lambda df: df.select("doc", "doc_id", words(ascii_lower(F.col("text"))).alias("words"))
+
+    sampled = with_words(texts).select("doc", F.explode(shingle_hashes(F.col("words"), WIDTH, stride)).alias("h"))
+    pairs = written(only_ids(sampled, in_items, "h").join(in_items, "h").select("doc", "item").distinct(), "pairs")
+
+    whole = with_words(only_ids(texts, pairs, "doc").dropDuplicates(["doc"])).select("doc", "doc_id", shingle_hashes(F.col("words"), WIDTH).alias("shingles"))
+    whole = written(whole.withColumn("n_doc", F.size("shingles")), "searched")
+    places = (
+        whole.select("doc", "n_doc", F.posexplode("shingles").alias("place", "h"))
+        .groupBy("doc", "n_doc", "h")
+        .agg(F.sort_array(F.collect_list("place")).alias("at"))
     )
-    total = F.size("w.shingles") + F.size("i.shingles") - F.col("shared")
+    best = _best_windows(pairs.join(in_items, "item").join(places, ["doc", "h"]))
+    total = F.least("n_doc", "n_item") + F.col("n_item") - F.col("shared")
     return (
-        shared.join(windows.alias("w"), "window")
-        .join(items.alias("i"), "item")
+        best.join(whole.select("doc", "doc_id", "n_doc"), "doc")
+        .join(items.select("item", "item_id", "n_item"), "item")
         .select("doc_id", "item_id", "start", (F.col("shared") / total).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")

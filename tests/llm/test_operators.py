@@ -130,6 +130,27 @@ def test_contamination_finds_exact_and_changed_passages(spark):
     assert find_contamination(benchmark.selectExpr("item_id doc_id", "text"), benchmark.limit(0)).count() == 0
 
 
+def test_contamination_finds_moved_sentences_like_every_window_compared(spark):
+    item = prose(230, 100).split()
+    loop = (prose(231, 7).split() * 6)[:40]
+    moved = [item[12:] + item[:12], item[50:] + item[:50], loop[3:] + loop[:3], item[:70], item[:92], loop * 3]
+    rows = [(i, " ".join(prose(330 + i, 37).split() * (i < 3) + m + prose(430 + i, 20).split() * (i < 3))) for i, m in enumerate(moved)]
+    items = [(0, " ".join(item)), (1, " ".join(loop))]
+    counts = lambda ws: Counter(tuple(ws[i : i + 5]) for i in range(len(ws) - 4))
+    want = {}
+    for doc_id, text in rows:
+        for item_id, other in items:
+            ws, b = text.split(), counts(other.split())
+            n = len(other.split())
+            windows = [(counts(ws[i : i + n]), -i) for i in range(max(1, len(ws) - n + 1))]
+            best, back = max(((a & b).total() / (a | b).total(), i) for a, i in windows)
+            if best >= 0.8:
+                want[doc_id, item_id] = (-back, round(best, 9))
+    got = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.start_word, round(r.similarity, 9)) for r in got} == want
+    assert {(0, 0), (1, 0), (2, 1), (4, 0), (5, 1)} == set(want)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs):
     rows = mix_sources(docs).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
