@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from souk.llm.batches import small_batches
 
 CANDIDATE = re.compile(
-    r"(?:pass(?:word|wd)?|secret|token|api_?key)[ ]?[=:][ ]?[\"']?(?P<named>[^\s\"']{6,})"
-    r"|(?<![\w+/.=-])(?P<bare>[A-Za-z0-9+/_-]{16,}={0,2})(?![\w@])",
+    r"(?<=[=:])>?[ ]{0,4}[\"']?(?!//|[\w.-]+=[\"']?\w)(?P<named>(?:[^\s\"'&]|&(?![\w.-]+=)){6,})"
+    r"|(?<![\w+/.=-])(?P<bare>[A-Za-z0-9+/_-]{16,}={0,2})(?![\w@]|=[\"']?\w)",
     re.ASCII,
 )
+"""Any value after ``=`` or ``:``, up to the next parameter of a query, and long runs.
+
+An address or another ``name=value`` is no value itself; what it holds is.
+"""
 WORD = re.compile(r"[a-z]{3,}")
 AROUND = 40
 """Characters on either side in which neighbouring words are sought."""
@@ -121,7 +125,7 @@ def train(labelled: DataFrame, max_rows: int = 10_000, trees: int = 30, seed: in
 
 
 def _is_named(text: str, start: int) -> bool:
-    return bool(re.search(r"[=:] ?[\"']?$", text[max(0, start - 3) : start]))
+    return bool(re.search(r"[=:]>? {0,4}[\"']?$", text[max(0, start - 7) : start]))
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:

@@ -284,3 +284,26 @@ def test_secret_scan_on_held_out_findings(spark):
     docs = spark.createDataFrame([(i, f[0]) for i, f in enumerate(held)] + [(200, None), (201, "")], "doc_id long, text string")
     found = {r.doc_id for r in find_secrets(docs, model).collect()}
     assert len(found ^ {i for i, f in enumerate(held) if f[3]}) <= 5
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "AWS_SECRET_ACCESS_KEY={}",
+        "export DB_PASSWORD={}",
+        "access_key={} next",
+        "https://store.example/a/b?sv=2024&sig={}&se=2030",
+        '{{"user": "ann", "password": "{}"}}',
+        "Password:   {}",
+        "env:API_TOKEN='{}'",
+        ":token => '{}'",
+    ],
+)
+@pytest.mark.parametrize("value", ["hK3/x9Qz", "wJalr/XUtnFEMI+K7MDENGbPxRfiCYmadeupKEY0"])
+def test_every_named_value_is_a_candidate(text, value):
+    """The credentials are made up for the test."""
+    from souk.llm.secrets import candidates
+
+    filled = text.format(value)
+    found = [filled[a:b] for a, b in candidates(filled)]
+    assert value in found and not any("KEY" in x and x != value for x in found)
