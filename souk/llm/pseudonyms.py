@@ -23,19 +23,38 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73_049
 """Dates from 1900 to 2099."""
 
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+"""Countries by the length of their account numbers."""
+
+IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})\d\d(?:[ ]?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items())
+
 NUMBERS = re.compile(
     r"(?<![\w.+/-])(?:"
-    r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
+    rf"(?P<iban>(?=[A-Z][A-Z]\d\d)(?:{IBAN}))"
+    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<iso>\d{4}-\d\d-\d\d)"
     r"|(?P<dmy>\d\d(?P<sep>[./])\d\d(?P=sep)\d{4})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
+    r"|(?P<pairs>0\d(?:[ .-]?\d\d){4})"
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
+    r"|(?P<world>\+[1-9](?:\d{7,14}|\d{0,2}[ .-]?(?:\(0\)[ ]?)?"
+    r"(?:\d(?:[ .-]\d\d){4}|\d{2,3}(?:[ .-]\d\d){3}|\d{7,12}|\d{1,4}[ .-](?:\d{5,8}|\d{3,4}[ .-]\d{3,4})))(?!\d))"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})"
     r")(?![\w/-]|\.\d)"
 )
+KINDS = ("iban", "ip", "iso", "dmy", "ssn", "pairs", "card", "world", "phone")
 EMAIL = re.compile(r"(?<![\w.%+-])([A-Za-z0-9][\w.%+-]*)(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})", re.ASCII)
 
 
+SHARED = {"iso": "date", "dmy": "date", "pairs": "phone", "world": "phone"}
+"""Kinds that are formats of the same values."""
+
+
 def permute(value: int, size: int, key: bytes, valid: Callable[[int], bool] = lambda _: True) -> int:
     """Where a permutation of the valid numbers below ``size`` takes ``value``."""
     left_size = isqrt(size - 1) + 1
@@ -79,6 +98,24 @@ def _day(year: str, month: str, day: str) -> int | None:
     return n if 0 <= n < DAYS else None
 
 
+def _day_format(digits: str, kind: str) -> tuple[int, str] | None:
+    """The day that digits stand for and their layout; month first only if day first isn't valid."""
+    if kind == "iso":
+        layouts = [("%Y%m%d", digits[:4], digits[4:6], digits[6:])]
+    else:
+        layouts = [("%d%m%Y", digits[4:], digits[2:4], digits[:2]), ("%m%d%Y", digits[4:], digits[:2], digits[2:4])]
+    return next(((n, layout) for layout, *parts in layouts if (n := _day(*parts)) is not None), None)
+
+
+def _after_12th(day: int) -> bool:
+    return date.fromordinal(FIRST_DAY + day).day > 12
+
+
+def _iban_check(country: str, account: str) -> str:
+    """The two check digits of an account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
 def _valid_ssn(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
@@ -92,12 +129,20 @@ def _number(kind: str, value: str, key: bytes) -> str | None:
             return None
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key).to_bytes(4, "big")))
     if kind in ("iso", "dmy"):
-        year, month, day = (digits[:4], digits[4:6], digits[6:]) if kind == "iso" else (digits[4:], digits[2:4], digits[:2])
-        n = _day(year, month, day)
-        if n is None:
+        found = _day_format(digits, kind)
+        if found is None:
+            return None
+        day, layout = found
+        late = _after_12th(day)
+        new = date.fromordinal(FIRST_DAY + permute(day, DAYS, key, lambda d: _after_12th(d) == late))
+        return _refill(value, new.strftime(layout))
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        country, account = plain[:2], plain[4:]
+        if _iban_check(country, account) != plain[2:4]:
             return None
-        new = date.fromordinal(FIRST_DAY + permute(n, DAYS, key))
-        return _refill(value, new.strftime("%Y%m%d") if kind == "iso" else new.strftime("%d%m%Y"))
+        account = _refill(account, _digits(account, key + re.sub(r"\d", "0", country + account).encode()))
+        return _refill(value, _iban_check(country, account) + re.sub(r"\D", "", account))
     if kind == "ssn":
         return _refill(value, _digits(value, key, _valid_ssn)) if _valid_ssn(digits) else None
     if kind == "card":
@@ -126,7 +171,7 @@ def _name(value: str, key: bytes) -> str:
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     """What takes the place of a value in every text; none if the value isn't valid."""
-    own = hashlib.blake2b(("date" if kind in ("iso", "dmy") else kind).encode(), key=key, digest_size=32).digest()
+    own = hashlib.blake2b(SHARED.get(kind, kind).encode(), key=key, digest_size=32).digest()
     return _name(value, own) if kind == "name" else _number(kind, value, own)
 
 
@@ -140,7 +185,7 @@ def replace_personal(text: str, key: bytes) -> tuple[str, int]:
         n += new is not None
         return value if new is None else new
 
-    text = NUMBERS.sub(lambda m: swap(next(k for k in ("ip", "iso", "dmy", "ssn", "card", "phone") if m[k]), m[0]), text)
+    text = NUMBERS.sub(lambda m: swap(next(k for k in KINDS if m[k]), m[0]), text)
     if "@" in text:
         text = EMAIL.sub(lambda m: swap("name", m[0]), text)
     return text, n
@@ -150,8 +195,10 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``(doc_id, text, n_pseudonyms)`` for every row of ``docs``.
 
     Replaced are IPv4 addresses, dates, social security numbers, card numbers,
-    phone numbers (their last seven digits) and the names in e-mail addresses,
-    each only if it is valid. A missing text stays missing, an empty one
+    IBANs (all but country and letters), phone numbers (their last seven
+    digits) and the names in e-mail addresses, each only if it is valid. Dates
+    keep whether their day is after the 12th, so that one that only makes sense
+    with the month first still does. A missing text stays missing, an empty one
     empty, both with no pseudonyms. Repeated rows stay alike. An empty table
     gives an empty result. Other columns are ignored. ``key`` has 1 to 64
     bytes; whoever has it can undo the pseudonyms.

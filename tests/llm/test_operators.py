@@ -259,6 +259,28 @@ def test_pseudonyms_keep_formats_and_links(spark, docs):
     assert {(r.doc_id, r.text) for r in pseudonymize(docs, b"k").where("n_pseudonyms = 0").collect()} == {(r.doc_id, r.text) for r in docs.collect()}
 
 
+@pytest.mark.parametrize("number", ["06 12 34 56 78", "06.12.34.56.78", "0612345678", "+33 6 12 34 56 78", "+4915112345678", "+49 (0)151 1234 5678", "+49 151 12345678", "+45 12 34 56 78", "+34 612 345 678", "+1 (456) 555-2186", "(456) 555-2186"])
+def test_phone_formats_get_pseudonyms(number):
+    new, n = replace_personal(f"Call {number} 12 times.", b"k")
+    assert n == 1 and number not in new and new.endswith(" 12 times.") and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number} 12 times.")
+
+
+def test_month_first_dates_link_to_the_others():
+    new, n = replace_personal("12/31/2024 2024-12-31 31.12.2024 13/31/2024", b"k")
+    month, day, year = new.split()[0].split("/")
+    assert n == 3 and int(day) > 12 and new.split()[1:] == [f"{year}-{month}-{day}", f"{day}.{month}.{year}", "13/31/2024"]
+
+
+@pytest.mark.parametrize("iban", ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034", "FR14 2004 1010 0505 0001 3M02 606"])
+def test_ibans_keep_valid_check_digits(iban):
+    new, n = replace_personal(f"To {iban} EUR 5", b"k")
+    plain = new[3 : 3 + len(iban)].replace(" ", "")
+    assert n == 1 and iban not in new and new.endswith(" EUR 5") and plain[:2] == iban[:2]
+    assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    wrong = iban[:2] + f"{(int(iban[2:4]) + 1):02}" + iban[4:]
+    assert replace_personal(wrong, b"k") == (wrong, 0)
+
+
 def test_repeated_passages_stay_once(spark, docs):
     shared = prose(51, 70)
     got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
