@@ -83,7 +83,7 @@ def features(text: str, start: int, end: int, named: bool, context: Context) ->
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / len(value),
         len(set(value)) / len(value),
         sum(pairs) / max(1, len(pairs)),
-        _covered(value[:200], context.words),
+        _covered(value, context.words),
         (value.count("/") + value.count("_") + value.count("-")) / len(value),
         float(named),
         max(weights, default=0.0) + min(weights, default=0.0),

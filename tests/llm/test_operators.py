@@ -329,3 +329,11 @@ def test_every_named_value_is_a_candidate(text, value):
     filled = text.format(value)
     found = [filled[a:b] for a, b in candidates(filled)]
     assert value in found and not any("KEY" in x and x != value for x in found)
+
+
+def test_words_cover_long_candidates_to_their_end():
+    from souk.llm.secrets import FEATURES, Context, features
+
+    value = "path/" * 40 + "0x9Q7" * 40
+    row = features(value, 0, len(value), False, Context(frozenset({"path"}), {}, {}))
+    assert row[FEATURES.index("covered")] == 0.4
