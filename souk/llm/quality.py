@@ -34,14 +34,17 @@ BOILERPLATE = (
     "enable javascript",
     "subscribe to our newsletter",
 )
-"""Phrases, in lower case, that mark a line as boilerplate."""
+"""Phrases, in lower case, that mark a short line, or one that they fill, as boilerplate."""
 
 
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules.
 
-    A line of at least ``long_line`` characters needs the end of a sentence.
+    A line of at least ``long_line`` characters needs the end of a sentence,
+    unless the next line continues it. A line with a boilerplate phrase fails
+    if it has at most ``short_line_words`` words or if phrases make up
+    ``min_phrase_percent`` of its characters.
     A line fails as navigation with ``max_separators`` or more separators
     between entries, and on punctuation if it has more than one run of symbols
     for ``chars_per_symbol`` characters. A document goes if more than
@@ -51,6 +54,8 @@ class LineRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     long_line: int = 100
+    short_line_words: int = 20
+    min_phrase_percent: int = 20
     max_separators: int = 2
     chars_per_symbol: int = 24
     max_lost_percent: int = 50
@@ -94,21 +99,42 @@ def _mentions_boilerplate(lowered: Column) -> Column:
     return reduce(or_, [lowered.contains(phrase) for phrase in BOILERPLATE])
 
 
-def _breaks_form(line: Column, rules: LineRules) -> Column:
+def _is_boilerplate(line: Column, rules: LineRules) -> Column:
+    lowered = F.lower(line)
+    phrases = F.length(line) - F.length(F.regexp_replace(lowered, "|".join(BOILERPLATE), ""))
+    short = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) <= rules.short_line_words
+    return _mentions_boilerplate(lowered) & (short | (100 * phrases >= rules.min_phrase_percent * F.length(line)))
+
+
+def _continues(line: Column, following: Column, rules: LineRules) -> Column:
+    """Whether a sentence goes on in the following line.
+
+    That line begins in lower case, or its first word had no room: a line that
+    was wrapped is followed by none that is longer than it with that word.
+    """
+    first_word = F.regexp_extract(following, r"^\s*(\S+)", 1)
+    return F.coalesce(
+        following.rlike(r"""^\s*["'“„«(\[]*[\p{L}\p{N}]""")
+        & (F.regexp_count(following, F.lit("[|»›•]")) < rules.max_separators)
+        & (following.rlike(r"""^\s*["'“„«(\[]*\p{Ll}""") | (F.length(following) <= F.length(line) + F.length(first_word))),
+        F.lit(False),
+    )
+
+
+def _breaks_form(line: Column, following: Column, rules: LineRules) -> Column:
     """The rules on punctuation and navigation."""
     return (
         (F.regexp_count(line, F.lit(r"[#*$%&<>]+")) * rules.chars_per_symbol > F.length(line))
         | (F.regexp_count(line, F.lit("[|»›•]")) >= rules.max_separators)
-        | ((F.length(line) >= rules.long_line) & ~F.substring(line, -8, 8).rlike(SENTENCE_END))
+        | ((F.length(line) >= rules.long_line) & ~F.substring(line, -8, 8).rlike(SENTENCE_END) & ~_continues(line, following, rules))
     )
 
 
 def _good_lines(lines: Column, lowered: Column, rules: LineRules) -> Column:
     """The lines that pass; phrases are only sought per line in texts that have one somewhere."""
-    formed = F.filter(lines, lambda line: ~_breaks_form(line, rules))
-    return F.when(
-        _mentions_boilerplate(lowered), F.filter(formed, lambda line: ~_mentions_boilerplate(F.lower(line)))
-    ).otherwise(formed)
+    pairs = F.arrays_zip(lines.alias("line"), F.slice(lines, 2, F.size(lines)).alias("following"))
+    formed = F.transform(F.filter(pairs, lambda x: ~_breaks_form(x["line"], x["following"], rules)), lambda x: x["line"])
+    return F.when(_mentions_boilerplate(lowered), F.filter(formed, lambda line: ~_is_boilerplate(line, rules))).otherwise(formed)
 
 
 def assess_quality(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:

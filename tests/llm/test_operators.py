@@ -118,6 +118,18 @@ def test_failed_lines_go_and_clean_text_stays(spark):
     assert kept == {1: good, 2: good}
 
 
+def test_wrapped_prose_and_mentions_of_phrases_stay(spark):
+    import textwrap
+
+    flat = " ".join(prose(6, 300).replace(".", "").split()) + "."
+    wrapped = ["\n".join(textwrap.wrap(text, width)) for text in (flat, flat.title()) for width in (100, 120)]
+    mention = f"{prose(8, 60)} He read the privacy policy before he signed. {prose(9, 60)}".replace("\n", " ")
+    unfinished = flat[:150].rstrip()
+    rows = [*enumerate([*wrapped, mention]), (10, f"{flat}\n{unfinished}\nHome | News | Shop\nRead our privacy policy")]
+    kept = {r.doc_id: r.text for r in clean_documents(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0L n_chars")).collect()}
+    assert kept == dict(rows[:-1]) | {10: flat}
+
+
 def test_contamination_finds_exact_and_changed_passages(spark):
     items = [(i, prose(200 + i, 30 + i)) for i in range(5)] + [(8, "too short"), (9, None)]
     inside = lambda i, text: f"{prose(300 + i, 100)} {text} {prose(400 + i, 50)}"
