@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.decontamination import find_contamination
+from souk.llm.importance import resample
 from souk.llm.line_chunks import remove_repeated_passages
 from souk.llm.mixing import mix_sources
+from souk.llm.periodic_runs import find_runs
 from souk.llm.pseudonyms import pseudonymize
 from souk.llm.quality import assess_quality
 from souk.llm.scratch import scratch_path
@@ -71,3 +73,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules and the verdict on each document."""
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return assess_quality(read(spark, folder, "documents")).select(*columns)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents weighed by their likeness to the benchmark, with the ranks of the twentieth that a weighted draw takes."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, the run with most repetitions, and digests of all runs and of the text without them.
+
+    Of runs with equally many repetitions, the first counts.
+    """
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)), lambda a, b: F.when(more(b, a), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return find_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.inline_outer(F.when(F.size("runs") > 0, F.array(best))),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "start", "length", "period", F.floor(1000 * F.col("length") / F.col("period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
