@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.llm.compressed_minhash import group_near_copies
 from souk.llm.decontamination import find_contamination
 from souk.llm.importance import resample
 from souk.llm.line_chunks import remove_repeated_passages
@@ -52,6 +53,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return link_similar(read(spark, folder, "documents"), width=4, percent=85)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to and whether it stands for it, by shingles of five words at 85% similarity."""
+    return group_near_copies(read(spark, folder, "documents"), width=5, percent=85)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
     return mix_sources(read(spark, folder, "documents")).drop("source")

@@ -11,14 +11,13 @@ document's prefix grows with the number of documents its shingles would be
 compared with, and a pair has to share correspondingly more of them before it
 is verified.
 
-Documents with equal sets are one node throughout. Large groups of near copies
-are first linked to their most typical member, so that only documents that
-aren't connected yet are compared with each other.
+Documents with equal sets are one node throughout. Those that resemble the most
+typical set among their likely partners form a group. Links within a group come
+from what sets its members apart, so prefixes are only compared between groups.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,20 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
+from souk.llm.near_groups import links_within
 from souk.llm.scratch import only_ids, written
+from souk.llm.set_tables import id_lists, set_name, whole_sets, with_component_ids
 from souk.llm.word_hashes import shingle_sets
 
-PROFILE = "doc_id long, n_shingles long, node long, prefix array<long>"
-
-
-def _node(shingles: np.ndarray) -> int | None:
-    """A 64-bit name for a set; none for the empty set."""
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+ALIKE_PERCENT = 50
+"""Similarity from which a set joins the group of its likely partner, within which links are sought by differences."""
 
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([*arrays, np.zeros(0, np.int64)]))
+PROFILE = "doc_id long, n_shingles long, node long, prefix array<long>"
 
 
 def _least_overlap(n: int, percent: int) -> int:
@@ -54,27 +48,16 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for s in shingle_sets(batch.column(1), width):
                 overlap = _least_overlap(len(s), percent)
                 sizes.append(len(s))
-                nodes.append(_node(s))
+                nodes.append(set_name(s))
                 prefixes.append(s[: len(s) - overlap + min(overlap, 1 + len(s) // 20)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _lists(prefixes)],
+                [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), id_lists(prefixes)],
                 ["doc_id", "n_shingles", "node", "prefix"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(profile, PROFILE)
 
 
-def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """The whole sets of ``(node, text)``, without texts that belong to another node."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(n, s) for n, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width), strict=True) if _node(s) == n]
-            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), _lists([s for _, s in found])], ["node", "shingles"])
-
-    return texts.select("node", "text").mapInArrow(build, "node long, shingles array<long>")
-
-
 def _with_partners(profiles: DataFrame, percent: int) -> DataFrame:
     """``(node, doc_id)`` of the sets that may be similar to another one.
 
@@ -129,7 +112,7 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough."""
+    """The pairs ``(a, b)`` whose sets have ``percent`` per cent of their union in common."""
     side = lambda key: ranked.select(F.col("node").alias(key), F.col("n").alias(f"n_{key}"), F.col("shingles").alias(f"s_{key}"))
     common = F.size(F.array_intersect("s_a", "s_b"))
     return (
@@ -160,18 +143,18 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return most * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
 
 
-def _remaining_pairs(ranked: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share as many prefix shingles as the less demanding side needs.
+def _remaining_pairs(ranked: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different families that share as many prefix shingles as the less demanding side needs.
 
     A node whose partner needs ``m`` of its shingles has at least ``m`` that a
-    node of another group has too and that some node with a need of at most
+    node of another family has too and that some node with a need of at most
     ``m`` has. Nodes without any such ``m`` are left out.
     """
-    placed = ranked.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component", "shingles")
-    postings = placed.select("node", "group", "need", F.explode("prefix").alias("shingle"))
+    placed = ranked.join(families, "node", "left").withColumn("family", F.coalesce("family", "node")).drop("shingles")
+    postings = placed.select("node", "family", "need", F.explode("prefix").alias("shingle"))
     across = (
         postings.groupBy("shingle")
-        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("need").alias("least"))
+        .agg(F.min("family").alias("low"), F.max("family").alias("high"), F.min("need").alias("least"))
         .where("low < high")
         .select("shingle", "least")
     )
@@ -181,14 +164,15 @@ def _remaining_pairs(ranked: DataFrame, groups: DataFrame, percent: int) -> Data
         .agg(F.collect_set("shingle").alias("open"), F.sort_array(F.collect_list("least")).alias("needs"))
         .where(F.exists(F.transform("needs", lambda need, i: need <= i + 1), lambda enough: enough))
     )
-    rows = written(placed.join(open_nodes.select("node", "open"), "node").withColumn("shingle", F.explode("open")).drop("open"), "postings")
+    # A pair of families can only share shingles that are open, so the rest of the prefix stays behind.
+    rows = written(placed.drop("prefix").join(open_nodes.select("node", "open"), "node").withColumn("shingle", F.explode("open")), "postings")
     x, y = rows.alias("x"), rows.alias("y")
-    common = F.array_intersect("x.prefix", "y.prefix")
+    common = F.array_intersect("x.open", "y.open")
     return x.join(
         y,
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.group") != F.col("y.group"))
+        & (F.col("x.family") != F.col("y.family"))
         & _possible("x", "y", percent)
         & (F.array_min(common) == F.col("x.shingle"))
         & (F.size(common) >= F.least("x.need", "y.need")),
@@ -210,16 +194,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     profiles = written(_profiles(docs, width, percent), "profiles")
     partners = written(_with_partners(profiles, percent), "partners")
     texts = only_ids(docs.select("doc_id", "text"), partners, "doc_id").join(partners, "doc_id")
-    ranked = written(_ranked(written(_sets(texts, width), "sets"), percent), "ranked")
-
-    first = written(_verified(_typical_pairs(ranked), ranked, percent), "links")
-    second = _verified(_remaining_pairs(ranked, connected_components(first), percent), ranked, percent)
-    components = connected_components(first.union(second))
-
-    ids = profiles.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"))
-    placed = ids.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_node = placed.join(smallest, "component").select("node", "component_id")
-    return profiles.join(by_node, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    ranked = written(_ranked(written(whole_sets(texts, width), "sets"), percent), "ranked")
+
+    alike = _verified(_typical_pairs(ranked), ranked, min(percent, ALIKE_PERCENT))
+    families = written(connected_components(alike).withColumnRenamed("component", "family"), "families")
+    within = links_within(ranked.join(families, "node").select("family", "node", "n", "alone", "shingles"), percent)
+    across = _verified(_remaining_pairs(ranked, families, percent), ranked, percent)
+    return with_component_ids(profiles, connected_components(within.union(across)))
