@@ -18,3 +18,12 @@ def coerce_amount(value: Column) -> Column:
 def line_total(price: Column, freight: Column) -> Column:
     """Total of one order line: price plus freight, after coercion."""
     return coerce_amount(price) + coerce_amount(freight)
+
+
+def exact_sum(amount: Column) -> Column:
+    """Sum of an amount as a decimal, the same in whatever order rows arrive.
+
+    Sums of doubles differ in their last digits from run to run, which would
+    change the order of equal sums and make copies of a result look different.
+    """
+    return F.sum(amount.cast("decimal(24,6)"))

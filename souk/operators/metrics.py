@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.functions.amounts import coerce_amount
+from souk.functions.amounts import coerce_amount, exact_sum
 from souk.functions.dates import elapsed_days, month_bucket
 from souk.operators.cleaning import drop_null_rows, keep_valid_durations, parse_date_columns
+from souk.operators.orders import latest_records
 from souk.tables import ROW_NUMBER_COLUMN
 
 PURCHASE_TS = "order_purchase_timestamp"
@@ -38,7 +39,7 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     return (
         drop_null_rows(fact, [PURCHASE_TS])
         .groupBy(month_bucket(F.col(PURCHASE_TS)).alias("year_month"))
-        .agg(F.sum("total_price").cast("double").alias("revenue"))
+        .agg(exact_sum(F.col("total_price")).cast("double").alias("revenue"))
         .orderBy("year_month")
     )
 
@@ -51,7 +52,7 @@ def category_revenue(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("category").isNotNull())
         .groupBy(F.col("category").alias("product_category"))
-        .agg(F.sum("total_price").cast("double").alias("revenue"))
+        .agg(exact_sum(F.col("total_price")).cast("double").alias("revenue"))
     )
 
 
@@ -161,6 +162,28 @@ def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue and fact rows by purchase month, category and customer state, with every subtotal.
+
+    Columns: year_month, product_category, customer_state (NULL means all),
+    n_rows, revenue. A fact row that lacks one of the three counts in the
+    subtotals that don't ask for it. Subtotals are made from the finest
+    groups, so the fact is shuffled once.
+    """
+    states = latest_records(customers.select(ROW_NUMBER_COLUMN, "customer_id", "customer_state"), "customer_id").drop(ROW_NUMBER_COLUMN)
+    names = ["year_month", "product_category", "customer_state"]
+    finest = (
+        fact.select("customer_id", month_bucket(F.col(PURCHASE_TS)).alias(names[0]), F.col("category").alias(names[1]), "total_price")
+        .join(states, "customer_id", "left")
+        .groupBy(*names)
+        .agg(F.count(F.lit(1)).alias("rows"), exact_sum(F.col("total_price")).alias("amount"))
+    )
+    cube = finest.cube(*names).agg(F.sum("rows").alias("n_rows"), F.sum("amount").cast("double").alias("revenue"), *[F.grouping(n).alias(f"all_{n}") for n in names])
+    for name in names:
+        cube = cube.where((F.col(f"all_{name}") == 1) | F.col(name).isNotNull())
+    return cube.where("n_rows is not null").select(*names, "n_rows", "revenue")
+
+
 def seller_revenue_ranking(fact: DataFrame) -> DataFrame:
     """Sellers by revenue, with their share of it and their number of fact rows.
 
@@ -168,7 +191,7 @@ def seller_revenue_ranking(fact: DataFrame) -> DataFrame:
     that are equal in cents share a rank. The ranking itself is one task over
     one row per seller.
     """
-    sellers = fact.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total_price").alias("revenue"))
+    sellers = fact.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_rows"), exact_sum(F.col("total_price")).cast("double").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     rank = F.rank().over(Window.orderBy(F.desc(F.round("revenue", 2))))
     return sellers.select(

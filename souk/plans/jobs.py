@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from souk import tables as t
-from souk.operators import cleaning, metrics, profiling, quality, star
+from souk.operators import cleaning, customers, metrics, orders, profiling, quality, star
 from souk.plans import publish, run, transform
 from souk.session import cut_lineage
 from souk.sources import extract
@@ -337,3 +337,42 @@ def payment_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def seller_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers by revenue over the fact, to see hot sellers before joining or grouping on them."""
     return metrics.seller_revenue_ranking(_fact(spark, folder))
+
+
+def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [t.read_table(spark, folder, name) for name in names]
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by month, category and customer state with every subtotal, for reports that drill down."""
+    return metrics.revenue_cube(_fact(spark, folder), t.read_table(spark, folder, t.CUSTOMERS))
+
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each order's items cost against what was paid, to find unpaid, underpaid and overpaid orders."""
+    return orders.order_payment_reconciliation(*_tables(spark, folder, t.ORDER_ITEMS, t.ORDER_PAYMENTS))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift, for recommendations and bundles."""
+    return orders.products_bought_together(t.read_table(spark, folder, t.ORDER_ITEMS))
+
+
+def customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, purchases, revenue and review score of every person, the start of segmentation."""
+    return customers.customer_value(*_tables(spark, folder, t.CUSTOMERS, t.ORDER_HEADERS, t.ORDER_ITEMS, t.ORDER_REVIEWS))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of a month's new customers buy again in each later month."""
+    return customers.customer_cohort_retention(*_tables(spark, folder, t.CUSTOMERS, t.ORDER_HEADERS))
+
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery time, lateness, freight and distance from each seller state to each customer state."""
+    return customers.shipping_lanes(*_tables(spark, folder, t.ORDER_ITEMS, t.ORDER_HEADERS, t.CUSTOMERS, t.SELLERS, t.GEOLOCATION))
+
+
+def orders_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current record of every order, typed, from the whole order export."""
+    return orders.latest_records(parse_order_dates(spark, folder), "order_id")
