@@ -121,15 +121,15 @@ def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
-def _table_summary(name: str, df: DataFrame) -> DataFrame:
-    """One wide aggregate over ``df``, reshaped to one row per column."""
+def _table_summary(name: str, df: DataFrame, moments: bool = True) -> DataFrame:
+    """One wide aggregate over ``df``, reshaped to one row per column; without ``moments`` it holds counts of gaps only."""
     aggregates = ["count(1) AS n_rows"]
     per_column = []
     no_number = "CAST(NULL AS DOUBLE)"
     for i, field in enumerate(df.schema.fields):
         aggregates.append(f"CAST(count_if({_missing_sql(field)}) AS BIGINT) AS m{i}")
         numeric = is_numeric_type(field.dataType)
-        if numeric:
+        if numeric and moments:
             value = _number_sql(field)
             aggregates += [
                 f"count({value}) AS c{i}",
@@ -202,7 +202,7 @@ def profile_type_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Position, name, non-missing count and type of every column of every non-empty table."""
-    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
+    summary = _union_all([_table_summary(name, df, moments=False) for name, df in tables.items()])
     return summary.select("table_name", "position", "column_name", "n_non_null", "data_type")
 
 
@@ -212,7 +212,7 @@ def _with_null_pct(summary: DataFrame) -> DataFrame:
 
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Columns with gaps: table_name, column_name, n_null, null_pct (of all rows)."""
-    summary = _union_all([_table_summary(name, df) for name, df in tables.items()])
+    summary = _union_all([_table_summary(name, df, moments=False) for name, df in tables.items()])
     return _with_null_pct(summary).where(F.col("n_null") > 0).select(*KEYS, "n_null", "null_pct")
 
 

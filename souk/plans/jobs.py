@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from souk import tables as t
-from souk.operators import cleaning, customers, metrics, orders, profiling, quality, star
+from souk.operators import cleaning, customers, metrics, orders, profiling, quality, review_risk, star
 from souk.plans import publish, run, transform
 from souk.session import cut_lineage
 from souk.sources import extract
@@ -376,3 +376,8 @@ def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
 def orders_current(spark: SparkSession, folder: str) -> DataFrame:
     """The current record of every order, typed, from the whole order export."""
     return orders.latest_records(parse_order_dates(spark, folder), "order_id")
+
+
+def poor_review_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk of a poor review for every order not yet reviewed by the end of 2022, so that customer service can step in."""
+    return review_risk.poor_review_risk(*_tables(spark, folder, t.ORDER_HEADERS, t.ORDER_ITEMS, t.ORDER_REVIEWS))

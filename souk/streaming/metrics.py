@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from souk.functions.amounts import exact_sum
 from souk.functions.dates import elapsed_days, month_bucket
 from souk.operators import star
 from souk.operators.cleaning import parse_date_columns
@@ -57,12 +58,12 @@ def revenue_partials(
         return (
             fact.where(F.col(PURCHASE_TS).isNotNull())
             .groupBy(month_bucket(F.col(PURCHASE_TS)).alias("year_month"))
-            .agg(F.sum("total_price").alias("revenue"))
+            .agg(exact_sum(F.col("total_price")).alias("revenue"))
         )
     return (
         fact.where(F.col("category").isNotNull())
         .groupBy(F.col("category").alias("product_category"))
-        .agg(F.sum("total_price").alias("revenue"))
+        .agg(exact_sum(F.col("total_price")).alias("revenue"))
     )
 
 
