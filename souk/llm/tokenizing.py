@@ -63,6 +63,8 @@ class WordEncoder:
         pieces = []
         for word in map(_plain, words):
             ending = None if word.isalpha() or "<|" in word else ENDING.search(word)
+            if ending and not word[ending.start() - 1].lower()[-1].isalpha():  # A mark that lower-casing adds joins the punctuation.
+                ending = None
             pieces += (word[: ending.start()], ending.group()) if ending else (word, "")
         if new := list(set(pieces).difference(self.piece_slots)):
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
