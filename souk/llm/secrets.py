@@ -114,10 +114,11 @@ def train(labelled: DataFrame, max_rows: int = 10_000, trees: int = 30, seed: in
     At most ``max_rows`` labelled findings are used, those with the smallest
     seeded hash. Both labels must occur. Rows with a null are left out.
     """
-    sample = (
-        labelled.select("text", "start", "end", "is_secret").na.drop().orderBy(F.xxhash64(F.lit(seed), "text", "start"), "text", "start").limit(max_rows)
-    )
-    rows = sample.collect()
+    findings = labelled.select("text", "start", "end", "is_secret").na.drop().withColumn("place", F.xxhash64(F.lit(seed), "text", "start"))
+    # Hashes are even, so a bound on them leaves few more rows than wanted, and only those reach the driver.
+    share = min(1.0, (max_rows + 6 * max_rows**0.5) / max(1, findings.count()))
+    near = findings.where(F.col("place") <= int(-(2**63) + share * (2**64 - 1)) if share < 1 else F.lit(True))
+    rows = sorted(near.collect(), key=lambda r: (r["place"], r["text"], r["start"]))[:max_rows]
     context = _learn_context(rows)
     numbers = [(float(r["is_secret"]), features(r["text"], r["start"], r["end"], _is_named(r["text"], r["start"]), context)) for r in rows]
     table = labelled.sparkSession.createDataFrame(numbers, "label double, features array<double>").withColumn("features", array_to_vector("features"))
