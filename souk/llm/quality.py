@@ -46,8 +46,8 @@ class LineRules:
     if it has at most ``short_line_words`` words or if phrases make up
     ``min_phrase_percent`` of its characters.
     A line fails as navigation with ``max_separators`` or more separators
-    between entries, and on punctuation if it has more than one run of symbols
-    for ``chars_per_symbol`` characters. A document goes if more than
+    between entries, and on punctuation if it has at least ``min_symbols`` runs of
+    symbols, and more than one for ``chars_per_symbol`` characters. A document goes if more than
     ``max_lost_percent`` of its characters were in failed lines.
     """
 
@@ -57,6 +57,7 @@ class LineRules:
     short_line_words: int = 20
     min_phrase_percent: int = 20
     max_separators: int = 2
+    min_symbols: int = 3
     chars_per_symbol: int = 24
     max_lost_percent: int = 50
 
@@ -123,8 +124,9 @@ def _continues(line: Column, following: Column, rules: LineRules) -> Column:
 
 def _breaks_form(line: Column, following: Column, rules: LineRules) -> Column:
     """The rules on punctuation and navigation."""
+    symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]+"))
     return (
-        (F.regexp_count(line, F.lit(r"[#*$%&<>]+")) * rules.chars_per_symbol > F.length(line))
+        ((symbols >= rules.min_symbols) & (symbols * rules.chars_per_symbol > F.length(line)))
         | (F.regexp_count(line, F.lit("[|»›•]")) >= rules.max_separators)
         | ((F.length(line) >= rules.long_line) & ~F.substring(line, -8, 8).rlike(SENTENCE_END) & ~_continues(line, following, rules))
     )
@@ -185,6 +187,6 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     Spark from moving the condition before the columns it is made of, where it
     would compute them once for each use.
     """
-    judged = assess_quality(docs, rules).withColumn("__row", F.monotonically_increasing_id())
-    kept = judged.where(F.col("kept") & (F.col("__row") >= 0))
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(*docs.columns)
+    judged = assess_quality(docs.select("text", F.struct("*").alias("__own")), rules).withColumn("__row", F.monotonically_increasing_id())
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judged.where(F.col("kept") & (F.col("__row") >= 0)).select([new.get(c, F.col("__own").getField(c)).alias(c) for c in docs.columns])
