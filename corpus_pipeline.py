@@ -29,11 +29,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id.
 
-    Rows without an id are kept. Of rows that repeat an id, one is kept.
+    Rows without an id are kept, as are missing and empty texts. Of equal rows
+    that repeat an id, one is kept; if its rows have different texts, an id goes
+    only with all of them.
     """
-    links = link_similar(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    stands = F.max(F.col("doc_id") == F.col("component_id"))
+    copies = link_similar(docs).groupBy("doc_id").agg(stands.alias("stands")).where("not stands").select("doc_id")
     unnamed = docs.where("doc_id is null")
-    return docs.where("doc_id is not null").join(links, "doc_id", "left_anti").dropDuplicates(["doc_id"]).unionByName(unnamed).select(*docs.columns)
+    return docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).unionByName(unnamed).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
