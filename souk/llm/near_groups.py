@@ -21,22 +21,25 @@ from souk.llm.scratch import written
 
 CORE_SAMPLE = 32
 """About how many members of a group its core is taken from."""
+LARGE = 1 << 14
+"""Members from which a group is dealt to several tasks. At most one row in that many is broadcast to say which are."""
 SALTS = 64
 """Tasks that the members of one large group are dealt to."""
 HEAD = 64
 """Most elements of a difference that are copied to each of its postings."""
 
 
-def _with_group_row(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` joined with the one row of their group; large groups are dealt to many tasks."""
-    salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return members.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(salted, ["family", "_salt"]).drop("_salt")
+def _with_group_row(members: DataFrame, groups: DataFrame, large: DataFrame) -> DataFrame:
+    """``members`` joined with the one row of their group; ``large`` groups are dealt to many tasks."""
+    salts = lambda df: df.join(F.broadcast(large), "family", "left")
+    dealt = salts(members).withColumn("_salt", F.when(F.col("_large"), F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).otherwise(0))
+    copied = salts(groups).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(F.col("_large"), SALTS - 1).otherwise(0))))
+    return dealt.drop("_large").join(copied.drop("_large"), ["family", "_salt"]).drop("_salt")
 
 
-def _cores(members: DataFrame) -> DataFrame:
+def _cores(members: DataFrame, sizes: DataFrame, large: DataFrame) -> DataFrame:
     """``(family, core)``: the shingles that more than half of a family's sampled members have."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("members"))
-    sample = _with_group_row(members.select("family", "node", "shingles"), sizes).where(F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < CORE_SAMPLE)
+    sample = _with_group_row(members.select("family", "node", "shingles"), sizes, large).where(F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < CORE_SAMPLE)
     sampled = sample.groupBy("family").agg(F.count("*").alias("sampled"))
     often = sample.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").agg(F.count("*").alias("n"))
     core = often.join(sampled, "family").where("2 * n > sampled").groupBy("family").agg(F.collect_list("shingle").alias("core"))
@@ -66,11 +69,13 @@ def links_within(members: DataFrame, percent: int) -> DataFrame:
     weight, free = 100 + percent, 100 - percent
     diff = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
     slack = (F.size("diff") + F.col("alone")) * weight - free * F.col("n")
-    diffs = written(_with_group_row(members, _cores(members)).select("family", "node", "n", "alone", diff.alias("diff")).withColumn("slack", slack.cast("long")), "differences")
+    sizes = written(members.groupBy("family").agg(F.count("*").alias("members")), "family-sizes")
+    large = sizes.where(F.col("members") >= LARGE).select("family", F.lit(True).alias("_large"))
+    diffs = written(_with_group_row(members, _cores(members, sizes, large), large).select("family", "node", "n", "alone", diff.alias("diff")).withColumn("slack", slack.cast("long")), "differences")
 
     centres = diffs.groupBy("family").agg(F.min_by(F.struct("node", "slack", "diff"), F.struct("slack", "node")).alias("centre"))
     near = 2 * weight * _shared("diff", "centre.diff") >= F.col("slack") + F.col("centre.slack")
-    placed = _with_group_row(diffs, centres).select(
+    placed = _with_group_row(diffs, centres, large).select(
         "family", "node", "n", "diff", "slack", F.col("centre.node").alias("centre"), F.col("centre.slack").alias("least"), (near | (F.col("node") == F.col("centre.node"))).alias("near")
     )
     placed = written(placed, "centred")

@@ -31,8 +31,8 @@ from souk.llm.scratch import only_ids, written
 from souk.llm.set_tables import id_lists, set_name, whole_sets, with_component_ids
 from souk.llm.word_hashes import shingle_sets
 
-ALIKE_PERCENT = 50
-"""Similarity from which a set joins the group of its likely partner, within which links are sought by differences."""
+ALIKE_PERCENT = 25
+"""Share of its prefix from which a set joins the group of its likely partner. It decides how links are sought, not which are found."""
 
 PROFILE = "doc_id long, n_shingles long, node long, prefix array<long>"
 
@@ -124,14 +124,15 @@ def _verified(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
 
 
 def _typical_pairs(ranked: DataFrame) -> DataFrame:
-    """Each node with one likely partner: among those of its shingles, the one with the fewest shingles of its own."""
-    postings = ranked.select("node", "alone", F.explode("prefix").alias("shingle"))
+    """Nodes with a likely partner that has much of their prefix: among those of its shingles, the one with the fewest shingles of its own."""
+    postings = ranked.select("node", "alone", F.size("prefix").alias("width"), F.explode("prefix").alias("shingle"))
     hubs = postings.groupBy("shingle").agg(F.min(F.struct("alone", "node")).alias("hub"))
     return (
         postings.join(hubs, "shingle")
         .where("node <> hub.node")
-        .groupBy("node", "hub")
+        .groupBy("node", "hub", "width")
         .agg(F.count("*").alias("matches"))
+        .where(100 * F.col("matches") >= ALIKE_PERCENT * F.col("width"))
         .groupBy(F.col("node").alias("a"))
         .agg(F.max_by("hub.node", F.struct("matches", "hub.node")).alias("b"))
     )
@@ -196,8 +197,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     texts = only_ids(docs.select("doc_id", "text"), partners, "doc_id").join(partners, "doc_id")
     ranked = written(_ranked(written(whole_sets(texts, width), "sets"), percent), "ranked")
 
-    alike = _verified(_typical_pairs(ranked), ranked, min(percent, ALIKE_PERCENT))
-    families = written(connected_components(alike).withColumnRenamed("component", "family"), "families")
+    families = written(connected_components(_typical_pairs(ranked)).withColumnRenamed("component", "family"), "families")
     within = links_within(ranked.join(families, "node").select("family", "node", "n", "alone", "shingles"), percent)
     across = _verified(_remaining_pairs(ranked, families, percent), ranked, percent)
     return with_component_ids(profiles, connected_components(within.union(across)))
