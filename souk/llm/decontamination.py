@@ -100,7 +100,7 @@ def _near(windows: DataFrame, items: DataFrame) -> DataFrame:
     )
     return (
         windows.select("doc", "n_item", "fingerprint", blocks)
-        .join(probes, ["n_item", "block", "value"])
+        .join(probes.hint("merge"), ["n_item", "block", "value"])  # Spark takes the exploded probes for a small table.
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("doc", "item")
         .distinct()
