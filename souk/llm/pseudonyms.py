@@ -152,7 +152,8 @@ def _number(kind: str, value: str, key: bytes) -> str | None:
         return _refill(value, f"{body}{_luhn_digit(body)}")
     if not 9 <= len(digits) <= 15:
         return None
-    return _refill(value, digits[:-7] + _digits(digits[-7:], key + digits[:-7].encode()))
+    # The last nine digits are the same with and without a country's code, so both forms stay linked.
+    return _refill(value, digits[:-7] + _digits(digits[-7:], key + digits[-9:-7].encode()))
 
 
 def _name(value: str, key: bytes) -> str:

@@ -171,7 +171,7 @@ def test_mix_meets_targets_and_repeats_itself(spark, docs):
         own = [r for r in rows if r.source == source]
         assert own[0].source_size == sum(r.size for r in own)
         assert all(r.taken in (0, r.size, 2 * r.size) for r in own)
-        assert sum(r.taken for r in own) <= own[0].target + 1
+        assert -max(r.size for r in own) <= sum(r.taken for r in own) - own[0].target <= 1
     assert mix_sources(empty(spark)).count() == 0
 
 
@@ -277,6 +277,13 @@ def test_phone_formats_get_pseudonyms(number):
     assert n == 1 and number not in new and new.endswith(" 12 times.") and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {number} 12 times.")
 
 
+@pytest.mark.parametrize(("national", "international"), [("06 12 34 56 78", "+33 6 12 34 56 78"), ("(456) 555-2186", "+1 (456) 555-2186"), ("0151 12345678", "+49 151 12345678")])
+def test_national_and_international_numbers_stay_linked(national, international):
+    """The numbers are made up for the test."""
+    a, b = (re.sub(r"\D", "", replace_personal(f"Call {x}, please.", b"k")[0]) for x in (national, international))
+    assert a[-9:] == b[-9:] != re.sub(r"\D", "", national)[-9:]
+
+
 def test_month_first_dates_link_to_the_others():
     new, n = replace_personal("12/31/2024 2024-12-31 31.12.2024 13/31/2024", b"k")
     month, day, year = new.split()[0].split("/")
