@@ -6,10 +6,10 @@ All three are left outer equi-joins without a cardinality check, so
 repeated rows on the right multiply fact rows, exactly as the exports say.
 
 Scale notes. The item-to-order join is the one big-to-big join and is
-shuffled on ``order_id``. Products and the category lookup are broadcast
-only when a bounded count proves them small; otherwise they are shuffle
-joins too. Adaptive execution splits skewed join partitions (a hot product,
-or many NULL keys under NULL-matching) on the item side.
+shuffled on ``order_id``. Products and the category lookup carry no hint, so
+Spark broadcasts them if their bytes allow. Adaptive execution splits skewed
+join partitions (a hot product, or many NULL keys under NULL-matching) on the
+item side.
 """
 
 from __future__ import annotations
