@@ -145,13 +145,13 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     begin = file.bounds(first)[0]
                     stop = max(first + 1, min(last, int(np.searchsorted(ends, begin + (1 << 20), "right"))))
                     ids, upto = file.ids(begin, int(ends[stop - 1])), ends[first:stop] - begin
-                    offsets = np.concatenate([[0], upto]).astype(np.int32)
+                    offsets = np.concatenate([[0], upto])
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(names[first:stop], pa.int64()),
                             pa.array(row["first"] + begin + offsets[:-1], pa.int64()),
                             pa.array(np.diff(offsets), pa.int64()),
-                            pa.Array.from_buffers(pa.binary(), stop - first, [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids)]),
+                            pa.Array.from_buffers(pa.binary(), stop - first, [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids)]),
                         ],
                         ["doc_id", "start", "n_tokens", "ids"],
                     )

@@ -221,6 +221,24 @@ def test_token_files_equal_direct_encoding(spark, docs):
     assert read_token_files(write_token_files(empty(spark), scratch_path(spark, "test-tokens"), path, 2)).count() == 0
 
 
+def test_token_files_count_past_32_bits(spark):
+    pytest.importorskip("tokenizers")
+    import os
+
+    from pyspark.sql import functions as F
+
+    from souk.llm.scratch import scratch_path
+    from souk.llm.token_files import read_token_files, write_token_files
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write = lambda first: write_token_files(spark.range(first, first + 2).selectExpr("id AS doc_id", "'one two' AS text"), scratch_path(spark, "test-tokens"), path, 2)
+    for n_ids in (2**31 - 2, 3 * 2**30):  # The first file is made to look as long as that of a large corpus.
+        manifest = write(0).withColumns({"part": F.lit(0), "n_ids": F.lit(n_ids)}).union(write(2).withColumn("part", F.lit(1)))
+        got = sorted(read_token_files(manifest).collect(), key=lambda r: r.doc_id)
+        length = got[0].n_tokens
+        assert [(r.doc_id, r.start) for r in got] == [(0, 0), (1, length), (2, n_ids), (3, n_ids + length)]
+
+
 def test_archives_round_trip(spark):
     from souk.llm.scratch import scratch_path
 
