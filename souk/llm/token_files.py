@@ -29,6 +29,9 @@ FILE_IDS = 1 << 25
 READ_DOCS = 2048
 """Documents that are read at once."""
 
+READ_IDS = 1 << 23
+"""About how many ids one task reads."""
+
 MANIFEST = "part int, number int, folder string, file string, n_docs long, n_ids long"
 
 
@@ -131,6 +134,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     """
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("first", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
+    n_tasks = 1 + (manifest.agg(F.sum("n_ids")).first()[0] or 0) // READ_IDS
     ranges = files.withColumn("doc", F.explode(F.sequence(F.lit(0), F.col("n_docs") - 1, F.lit(READ_DOCS))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +163,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     return (
         ranges.select("folder", "file", "doc", "first")
-        .repartition("file", "doc")
-        .sortWithinPartitions("file", "doc")
+        .repartitionByRange(n_tasks, "first", "doc")
+        .sortWithinPartitions("first", "doc")
         .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
     )
