@@ -19,6 +19,9 @@ from souk.functions.missing import is_missing, is_numeric_type, missing_aware_va
 from souk.operators import profiling
 from souk.operators.quantiles import percentile_table
 
+RECONCILE_BUCKETS = 1024
+"""Parts of a table that are compared by checksum."""
+
 
 def _fill_values(table_name: str, df: DataFrame, exact: bool) -> dict[str, object]:
     tables = {table_name: df}
@@ -110,24 +113,32 @@ def reconcile(expected: DataFrame, written: DataFrame) -> DataFrame:
 
     Returns one row: n_expected, n_written, n_missing (expected rows
     without a written copy) and n_extra (written rows without an expected
-    copy), counting repeats by multiplicity; NULLs equal NULLs. Both sides
-    are counted per distinct row before the join, so repeated rows travel
-    once.
+    copy), counting repeats by multiplicity; NULLs equal NULLs.
+
+    Rows fall into buckets by a hash of all their values, and each bucket is
+    first compared by its checksum. Only rows of buckets that differ are
+    shuffled and compared themselves, so checking a correct export takes one
+    pass over either side.
     """
     columns = expected.columns
-    left = expected.groupBy(*columns).agg(F.count(F.lit(1)).alias("__expected"))
-    right = written.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("__written"))
-    renamed = right.select([F.col(c).alias(f"__w_{i}") for i, c in enumerate(columns)] + ["__written"])
-    condition = None
-    for i, c in enumerate(columns):
-        term = left[c].eqNullSafe(renamed[f"__w_{i}"])
-        condition = term if condition is None else condition & term
-    joined = left.join(renamed, condition, "full_outer")
-    expected_n = F.coalesce(F.col("__expected"), F.lit(0))
-    written_n = F.coalesce(F.col("__written"), F.lit(0))
-    return joined.agg(
-        F.coalesce(F.sum(expected_n), F.lit(0)).cast("bigint").alias("n_expected"),
-        F.coalesce(F.sum(written_n), F.lit(0)).cast("bigint").alias("n_written"),
-        F.coalesce(F.sum(F.greatest(expected_n - written_n, F.lit(0))), F.lit(0)).cast("bigint").alias("n_missing"),
-        F.coalesce(F.sum(F.greatest(written_n - expected_n, F.lit(0))), F.lit(0)).cast("bigint").alias("n_extra"),
+    digest = F.xxhash64(*[value for c in columns for value in (F.col(c).isNull(), F.col(c))])
+    bucket = F.pmod(digest, F.lit(RECONCILE_BUCKETS))
+    sums: dict[int, list[tuple]] = {}
+    for side, df in enumerate((expected, written.select(*columns))):
+        halves = F.sum(F.shiftright(digest, 32)), F.sum(digest.bitwiseAND(F.lit(0xFFFFFFFF)))
+        for row in df.groupBy(bucket).agg(F.count(F.lit(1)), *halves).collect():
+            sums.setdefault(row[0], [(0, 0, 0), (0, 0, 0)])[side] = tuple(row[1:])
+    n_expected, n_written = (sum(pair[side][0] for pair in sums.values()) for side in (0, 1))
+
+    differing = [b for b, (left, right) in sums.items() if left != right]
+    side = lambda df, here: df.where(bucket.isin(differing)).select(*columns, F.lit(here).alias("__expected"), F.lit(1 - here).alias("__written"))
+    surplus = (
+        side(expected, 1)
+        .union(side(written.select(*columns), 0))
+        .groupBy(*columns)
+        .agg((F.sum("__expected") - F.sum("__written")).alias("__surplus"))
+    )
+    total = lambda column: F.coalesce(F.sum(F.greatest(column, F.lit(0))), F.lit(0)).cast("bigint")
+    return surplus.agg(total(F.col("__surplus")).alias("n_missing"), total(-F.col("__surplus")).alias("n_extra")).select(
+        F.lit(n_expected).cast("bigint").alias("n_expected"), F.lit(n_written).cast("bigint").alias("n_written"), "n_missing", "n_extra"
     )

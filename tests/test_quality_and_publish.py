@@ -50,6 +50,17 @@ def test_reconcile_counts_multisets(spark):
     assert (same.n_missing, same.n_extra) == (0, 0)
 
 
+def test_reconcile_shuffles_only_rows_that_may_differ(spark, capsys):
+    rows = spark.range(5000).selectExpr("id % 4000 AS k", "IF(id % 3 = 0, NULL, CAST(id % 4000 AS string)) AS v", "CAST(NULL AS string) AS w")
+    same = quality.reconcile(rows, rows.repartition(3))
+    same.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert tuple(same.first()) == (5000, 5000, 0, 0)
+    # One value stands in the wrong column, and one row comes twice.
+    wrong = rows.selectExpr("k", "IF(k = 7, NULL, v) AS v", "IF(k = 7, v, w) AS w").union(rows.where("k = 3999"))
+    assert tuple(quality.reconcile(rows, wrong).first()) == (5000, 5001, 2, 3)
+
+
 def test_publish_twice_keeps_one_copy_and_skips_empty(spark):
     database = "souk_publish_test"
     result = spark.createDataFrame([(1, "x"), (2, "y")], "k bigint, v string")
