@@ -2,14 +2,18 @@
 
 A delivery affects the fact rows of the orders it names: an item gets its order's
 columns once that order arrives, and a further record of a known order adds rows
-for items delivered before. The fact is stored by purchase month. A refresh joins
-only the items and orders of affected keys, and writes anew only the months that
-hold such rows.
+for items delivered before. A refresh builds the rows of just these orders and
+appends them. The published view leaves out the older rows of orders that a later
+delivery has named again, so rows of other orders are never moved.
+
+Delivered items and orders lie in buckets by a hash of their order. To find those
+of the named orders takes a read of earlier deliveries, but no shuffle. Should two
+orders share a hash, they are built anew together.
 
 Nothing is changed in place. Every attempt at a delivery writes under a name of its
-own; the last step appends one line to the log, which says what months lie where,
-and points the published view there. A run that stops before that line leaves the
-fact as it was, and a delivery that the log has is not taken again.
+own; the last step appends one line to the log, which says what attempts count, and
+points the published view there. A run that stops before that line leaves the fact
+as it was, and a delivery that the log has is not taken again.
 """
 
 from __future__ import annotations
@@ -23,9 +27,12 @@ from souk.functions.dates import month_bucket
 from souk.operators import star
 from souk.operators.metrics import PURCHASE_TS
 
-LOG = "number int, delivery string, attempt string, months map<string,string>"
+LOG = "number int, delivery string, attempt string"
 UNDATED = "undated"
-"""The part of the fact without a purchase month: items without a dated order."""
+"""The month of fact rows without a purchase date."""
+ORDER = "order_hash"
+BUCKETS = 16
+"""Buckets of delivered rows. A fact that has deliveries keeps the number it began with."""
 
 
 def _history(spark: SparkSession, fact: str) -> list:
@@ -33,25 +40,17 @@ def _history(spark: SparkSession, fact: str) -> list:
     return spark.read.table(f"{fact}_log").orderBy("number").collect() if spark.catalog.tableExists(f"{fact}_log") else []
 
 
-def _append(df: DataFrame, table: str, attempt: str, *parts: str) -> None:
-    df.withColumn("attempt", F.lit(attempt)).write.mode("append").format("parquet").partitionBy("attempt", *parts).saveAsTable(table)
-
-
-def _delivered(spark: SparkSession, table: str, attempts: list[str]) -> DataFrame:
-    return spark.read.table(table).where(F.col("attempt").isin(attempts)).drop("attempt")
+def _append(df: DataFrame, table: str, attempt: str) -> None:
+    df.withColumn("attempt", F.lit(attempt)).write.mode("append").format("parquet").partitionBy("attempt").saveAsTable(table)
 
 
-def _of_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows of ``df`` whose order is among ``keys`` (or, with ``left_anti``, is not); NULL is a key like others."""
-    return df.join(keys, df["order_id"].eqNullSafe(keys["key"]), how)
+def _append_by_order(df: DataFrame, table: str, attempt: str) -> None:
+    dealt = df.withColumn("attempt", F.lit(attempt)).repartition(BUCKETS, ORDER)
+    dealt.write.mode("append").format("parquet").partitionBy("attempt").bucketBy(BUCKETS, ORDER).saveAsTable(table)
 
 
-def _where_months(months: dict[str, str]) -> str:
-    """The condition for rows of the given months, each from the attempt that last wrote it."""
-    by_attempt: dict[str, list[str]] = {}
-    for month, attempt in sorted(months.items()):
-        by_attempt.setdefault(attempt, []).append(f"'{month}'")
-    return " OR ".join(f"(attempt = '{attempt}' AND month IN ({', '.join(names)}))" for attempt, names in by_attempt.items()) or "false"
+def _delivered(spark: SparkSession, table: str, attempts: list[str]) -> DataFrame:
+    return spark.read.table(table).where(F.col("attempt").isin(attempts)).drop("attempt")
 
 
 def refresh_fact(
@@ -68,38 +67,33 @@ def refresh_fact(
     history = _history(spark, fact)
     if any(line["delivery"] == delivery for line in history):
         return publish_fact(spark, fact)
-    attempt, parts = f"a{uuid.uuid4().hex}", f"{fact}_parts"
-    _append(items, f"{fact}_items", attempt)
-    _append(orders, f"{fact}_orders", attempt)
-    attempts = [*(line["attempt"] for line in history), attempt]
-    months = dict(history[-1]["months"]) if history else {}
-
-    new = lambda table: _delivered(spark, table, [attempt]).select(F.col("order_id").alias("key"))
-    keys = new(f"{fact}_items").union(new(f"{fact}_orders")).distinct()
-    touched = star.fact_order_items(
-        _of_keys(_delivered(spark, f"{fact}_items", attempts), keys), _of_keys(_delivered(spark, f"{fact}_orders", attempts), keys), products, translation
-    )
-    _append(touched.withColumn("month", F.coalesce(month_bucket(F.col(PURCHASE_TS)), F.lit(UNDATED))), f"{fact}_touched", attempt)
-    touched = _delivered(spark, f"{fact}_touched", [attempt])
-    affected = {r["month"] for r in touched.select("month").distinct().collect()}
-    rows = touched
-    if months:
-        before = spark.read.table(parts).where(_where_months(months)).drop("attempt")
-        affected |= {r["month"] for r in _of_keys(before.select("order_id", "month"), keys).select("month").distinct().collect()}
-        # Rows of other orders in these months move to the new place as they are.
-        rows = rows.unionByName(_of_keys(before.where(F.col("month").isin(list(affected))), keys, "left_anti"))
-    _append(rows, parts, attempt, "month")
-
-    written = spark.read.table(parts).where(F.col("attempt") == attempt)
-    kept = {m: a for m, a in months.items() if m not in affected} | {r["month"]: attempt for r in written.select("month").distinct().collect()}
-    line = spark.createDataFrame([(len(history), delivery, attempt, kept)], LOG)
+    # Names of attempts sort like their deliveries.
+    attempt, earlier = f"a{len(history):09d}_{uuid.uuid4().hex}", [line["attempt"] for line in history]
+    for df, table in ((items, f"{fact}_items"), (orders, f"{fact}_orders")):
+        _append_by_order(df.withColumn(ORDER, F.xxhash64("order_id")), table, attempt)
+    named = _delivered(spark, f"{fact}_items", [attempt]).select(ORDER).union(_delivered(spark, f"{fact}_orders", [attempt]).select(ORDER))
+    _append_by_order(named.distinct(), f"{fact}_named", attempt)
+
+    named = _delivered(spark, f"{fact}_named", [attempt]).hint("shuffle_hash")
+    again = _delivered(spark, f"{fact}_named", earlier).join(named, ORDER, "left_semi").distinct()
+    # Few orders make a small file, which readers of the fact then broadcast.
+    _append(again.hint("rebalance"), f"{fact}_again", attempt)
+    of_named = lambda table: _delivered(spark, table, [*earlier, attempt]).join(named, ORDER, "left_semi").drop(ORDER)
+    rows = star.fact_order_items(of_named(f"{fact}_items"), of_named(f"{fact}_orders"), products, translation)
+    _append(rows.withColumn("month", F.coalesce(month_bucket(F.col(PURCHASE_TS)), F.lit(UNDATED))), f"{fact}_parts", attempt)
+
+    line = spark.createDataFrame([(len(history), delivery, attempt)], LOG)
     line.coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{fact}_log")
     return publish_fact(spark, fact)
 
 
 def publish_fact(spark: SparkSession, fact: str) -> DataFrame:
     """Point the view ``fact`` to what the log says, and return it. A refresh ends with this; after a stop it can be called alone."""
-    months = dict(_history(spark, fact)[-1]["months"])
-    names = ", ".join(f"`{c}`" for c in spark.read.table(f"{fact}_parts").columns if c not in ("attempt", "month"))
-    spark.sql(f"CREATE OR REPLACE VIEW {fact} AS SELECT {names} FROM {fact}_parts WHERE {_where_months(months)}")
+    attempts = ", ".join(f"'{line['attempt']}'" for line in _history(spark, fact))
+    names = ", ".join(f"p.`{c}`" for c in spark.read.table(f"{fact}_parts").columns if c not in ("attempt", "month"))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {fact} AS SELECT {names} FROM {fact}_parts p"
+        f" LEFT ANTI JOIN (SELECT {ORDER}, attempt FROM {fact}_again WHERE attempt IN ({attempts})) a"
+        f" ON xxhash64(p.order_id) = a.{ORDER} AND p.attempt < a.attempt WHERE p.attempt IN ({attempts})"
+    )
     return spark.read.table(fact)

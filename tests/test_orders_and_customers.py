@@ -128,3 +128,15 @@ def test_refreshed_fact_equals_a_full_build_after_each_delivery(spark, headers,
         assert_same_rows(got, fact_order_items(so_far_items, so_far_orders, products, lookup).toPandas())
     written = {r.month for r in spark.read.table("refreshed_parts").where(F.col("attempt") == spark.read.table("refreshed_log").orderBy(F.desc("number")).first().attempt).select("month").distinct().collect()}
     assert "2022-04" not in written  # The last delivery doesn't touch that month.
+
+
+def test_refresh_writes_only_rows_of_named_orders(spark):
+    orders_schema = "index bigint, order_id string, order_purchase_timestamp string"
+    products, month = spark.createDataFrame([("p", "toys")], "product_id string, product_category_name string"), "2021-03-04 10:00:00"
+    for n, order in enumerate(["first", "second", "first"]):
+        new = spark.createDataFrame([(n, order, "p", "s", 1.0, None)], ITEMS), spark.createDataFrame([(n, order, month)], orders_schema)
+        fact = refresh_fact(spark, "fact_by_order", f"day {n}", *new, products, None)
+    # The second order has the same month and isn't written again; both records of the first now meet both of its items.
+    assert sorted((r.order_id, r.index_item, r.index_order) for r in fact.collect()) == [("first", 0, 0), ("first", 0, 2), ("first", 2, 0), ("first", 2, 2), ("second", 1, 1)]
+    parts = spark.read.table("fact_by_order_parts").groupBy("attempt").agg(F.collect_set("order_id").alias("orders"), F.count("*").alias("n")).orderBy("n", "orders")
+    assert [(r.orders, r.n) for r in parts.collect()] == [(["first"], 1), (["second"], 1), (["first"], 4)]
