@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from souk.session import ensure_checkpoint_dir
 
-ID_BUCKETS = 1 << 20
-"""Most rows that :func:`only_ids` broadcasts."""
+ID_WORDS = 1 << 20
+"""Most rows that :func:`mostly_ids` broadcasts; each stands for 64 buckets."""
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -30,14 +30,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def only_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is among those of ``ids``.
+def mostly_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is among those of ``ids``, and a few others, without a shuffle of ``df``.
 
-    Rows outside the hash buckets of ``ids`` go first, so that long texts of
-    other rows aren't shuffled. The buckets are broadcast: 2**20 numbers at
-    most, whatever the size of ``ids``. The join after it is exact.
+    Rows outside the hash buckets of ``ids`` are left out. The buckets are
+    broadcast as bits: 2**20 numbers at most, whatever the size of ``ids``.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(ID_BUCKETS)).cast("int")
-    buckets = ids.select(bucket.alias("_bucket")).distinct()
-    near = df.withColumn("_bucket", bucket).join(F.broadcast(buckets), "_bucket", "left_semi").drop("_bucket")
-    return near.join(ids.select(key), key, "left_semi")
+    hashed = F.xxhash64(F.col(key))
+    word, bit = F.pmod(hashed, F.lit(ID_WORDS)).cast("int"), F.shiftrightunsigned(hashed, 58).cast("int")
+    single = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    buckets = ids.select(word.alias("_word"), single.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return df.join(F.broadcast(buckets), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
+def only_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is among those of ``ids``; few others are shuffled, as their texts may be long."""
+    return mostly_ids(df, ids, key).join(ids.select(key), key, "left_semi")

@@ -22,52 +22,63 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.components import connected_components
 from souk.llm.near_groups import links_within
-from souk.llm.scratch import only_ids, written
-from souk.llm.set_tables import id_lists, set_name, whole_sets, with_component_ids
+from souk.llm.scratch import mostly_ids, only_ids, written
+from souk.llm.set_tables import id_lists, set_name, with_component_ids
 from souk.llm.word_hashes import shingle_sets
 
 ALIKE_PERCENT = 25
 """Share of its prefix from which a set joins the group of its likely partner. It decides how links are sought, not which are found."""
 
-PROFILE = "doc_id long, n_shingles long, node long, prefix array<long>"
+HASH_BITS = 58
+"""Bits of a shingle's hash that :func:`_ranked` keeps; those above hold how common the shingle is."""
 
 
 def _least_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _profiles(docs: DataFrame, width: int) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, prefixes = [], [], []
-            for s in shingle_sets(batch.column(1), width):
-                overlap = _least_overlap(len(s), percent)
-                sizes.append(len(s))
+            found = [(len(s), set_name(s)) for s in shingle_sets(batch.column(1), width)]
+            sizes, nodes = (pa.array([row[i] for row in found], pa.int64()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), sizes, nodes], ["doc_id", "n_shingles", "node"])
+
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, node long")
+
+
+def _sets(docs: DataFrame, width: int, percent: int | None = None) -> DataFrame:
+    """``(node, shingles)`` of every text, in hash order; with ``percent`` only their prefixes.
+
+    They take more room than the texts, so they are made anew where needed, not stored.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, kept = [], []
+            for s in shingle_sets(batch.column(0), width):
+                overlap = _least_overlap(len(s), percent or 0)
                 nodes.append(set_name(s))
-                prefixes.append(s[: len(s) - overlap + min(overlap, 1 + len(s) // 20)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), id_lists(prefixes)],
-                ["doc_id", "n_shingles", "node", "prefix"],
-            )
+                kept.append(s[: len(s) - overlap + min(overlap, 1 + len(s) // 20)])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), id_lists(kept)], ["node", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(profile, PROFILE)
+    return docs.select("text").mapInArrow(build, "node long, shingles array<long>")
 
 
-def _with_partners(profiles: DataFrame, percent: int) -> DataFrame:
-    """``(node, doc_id)`` of the sets that may be similar to another one.
+def _with_partners(profiles: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` of one document for each set that may be similar to another one.
 
     A smaller partner's prefix can be shorter, and the shingles past its end
     seem to stand alone; ``unseen`` makes up for them.
     """
     unseen = F.floor(F.col("n") / 20) - F.floor(F.ceil(F.col("n") * percent / F.lit(100)) / 20)
-    named = profiles.where("node is not null")
     alone = (
-        named.select("node", F.explode("prefix").alias("shingle"))
+        prefixes.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
         .where("node = last")
@@ -75,12 +86,13 @@ def _with_partners(profiles: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("alone"))
     )
     return (
-        named.groupBy("node")
+        profiles.where("node is not null")
+        .groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
         .join(alone, "node", "left")
         .where((F.coalesce("alone", F.lit(0)) - unseen) * 100 <= F.col("n") * (100 - percent))
         .where("doc_id is not null")
-        .select("node", "doc_id")
+        .select("doc_id")
     )
 
 
@@ -88,24 +100,27 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     """``(node, n, alone, shingles, need, prefix)`` of the sets that still may have a partner.
 
     ``shingles`` are those that others have too, rarest first; ``alone`` counts
-    the rest. ``need`` is how many of the prefix a partner has to share.
+    the rest. ``need`` is how many of the prefix a partner has to share. Each
+    shingle is one number: the logarithm of its count of sets, then its hash.
     """
     each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    rarity = F.floor(F.log2("docs")).cast("long")
     shared = (
-        each.join(common, "shingle")
+        each.withColumn("docs", F.count("*").over(Window.partitionBy("shingle")))
+        .where("docs > 1")
+        .select("node", "n", F.shiftleft(rarity, HASH_BITS).bitwiseOR(F.col("shingle").bitwiseAND(F.lit((1 << HASH_BITS) - 1))).alias("shingle"))
         .groupBy("node", "n")
-        .agg(F.sort_array(F.collect_set(F.struct("docs", "shingle"))).alias("by_docs"))
-        .withColumn("alone", F.col("n") - F.size("by_docs"))
+        .agg(F.sort_array(F.collect_set("shingle")).alias("shingles"))
+        .withColumn("alone", F.col("n") - F.size("shingles"))
         .withColumn("overlap", F.ceil(F.col("n") * percent / F.lit(100)).cast("int"))
         .withColumn("spare", F.col("n") - F.col("overlap") - F.col("alone"))
         .where("spare >= 0")
     )
-    cost = F.aggregate(F.slice("by_docs", 1, F.col("spare") + 1), F.lit(0).cast("long"), lambda total, x: total + x["docs"] - 1)
+    others = lambda shingle: F.pow(F.lit(2.0), F.shiftright(shingle, HASH_BITS)) - 1
+    cost = F.aggregate(F.slice("shingles", 1, F.col("spare") + 1), F.lit(0.0), lambda total, x: total + others(x))
     need = F.least("overlap", 1 + F.floor(F.log2(1.0 + cost)).cast("int"))
     return (
         shared.withColumn("need", need)
-        .withColumn("shingles", F.col("by_docs.shingle"))
         .withColumn("prefix", F.slice("shingles", 1, F.col("spare") + F.col("need")))
         .select("node", "n", "alone", "shingles", "need", "prefix")
     )
@@ -113,7 +128,9 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have ``percent`` per cent of their union in common."""
-    side = lambda key: ranked.select(F.col("node").alias(key), F.col("n").alias(f"n_{key}"), F.col("shingles").alias(f"s_{key}"))
+    pairs = written(pairs, "pairs")
+    sets = lambda key: ranked.select(F.col("node").alias(key), F.col("n").alias(f"n_{key}"), F.col("shingles").alias(f"s_{key}"))
+    side = lambda key: only_ids(sets(key), pairs, key)
     common = F.size(F.array_intersect("s_a", "s_b"))
     return (
         pairs.join(side("a"), "a")
@@ -192,10 +209,11 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     ``doc_id`` gets the component of an equal text that has one, else null.
     An empty table gives an empty result. Other columns are ignored.
     """
-    profiles = written(_profiles(docs, width, percent), "profiles")
-    partners = written(_with_partners(profiles, percent), "partners")
-    texts = only_ids(docs.select("doc_id", "text"), partners, "doc_id").join(partners, "doc_id")
-    ranked = written(_ranked(written(whole_sets(texts, width), "sets"), percent), "ranked")
+    profiles = written(_profiles(docs, width), "profiles")
+    partners = written(_with_partners(profiles, _sets(docs, width, percent), percent), "partners")
+    # Some texts without a partner may come along. They link with nothing, so an exact join would only move texts.
+    texts = mostly_ids(docs.select("doc_id", "text").where("doc_id is not null"), partners, "doc_id")
+    ranked = written(_ranked(_sets(texts, width), percent), "ranked")
 
     families = written(connected_components(_typical_pairs(ranked)).withColumnRenamed("component", "family"), "families")
     within = links_within(ranked.join(families, "node").select("family", "node", "n", "alone", "shingles"), percent)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from souk.llm.compressed_minhash import estimated_similarity, group_near_copies, registers
 from souk.llm.near_groups import links_within
+from souk.llm.scratch import mostly_ids, only_ids
 from souk.llm.similarity_join import link_similar
 
 
@@ -108,3 +110,25 @@ def test_links_hold_in_families_of_unlike_sets(spark):
                 if a in own:
                     label[a] = label[b] = min(label[a], label[b])
         assert label == components(own, 80)
+
+
+def test_a_join_stores_less_than_its_texts(spark, tmp_path, monkeypatch):
+    """Each text shares a passage with another one, which isn't enough for a link; whole sets of shingles would take more room than the texts."""
+    rng = random.Random(12)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passages = [prose(500) for _ in range(30)]
+    texts = [" ".join(passages[i % 30] + prose(500)) for i in range(60)]
+    monkeypatch.setattr("souk.llm.scratch.ensure_checkpoint_dir", lambda _: str(tmp_path))
+    got = link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), 4, 85).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, 997, i) for i in range(60)}
+    assert sum(f.stat().st_size for f in Path(tmp_path).rglob("*.parquet")) < sum(map(len, texts)) / 2
+
+
+def test_rows_chosen_by_id(spark):
+    rows = spark.createDataFrame([(i, str(i)) for i in [*range(5000), 7, None]], "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 9000, 7), 7, None]], "doc_id long")
+    want = sorted([*range(0, 5000, 7), 7])
+    assert sorted(r.doc_id for r in only_ids(rows, ids, "doc_id").collect()) == want
+    nearly = mostly_ids(rows, ids, "doc_id").where("doc_id is not null")
+    assert nearly.join(ids, "doc_id", "left_semi").count() == len(want)
+    assert nearly.count() < len(want) + 10
